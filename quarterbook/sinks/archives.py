@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook import storage
+from quarterbook.executors import ship_package
 from quarterbook.sinks.delimited import format_lines
 
 COPY_CHUNK = 1 << 20
@@ -51,6 +52,7 @@ def zip_single_file(spark: SparkSession, source: str, target: str, member: str)
                 n = _write_zip(dst, name, None, [src])
                 yield pd.DataFrame({"target": [dst], "lines": [n]})
 
+    ship_package(spark)
     job = spark.createDataFrame([(source, target, member)], "source string, target string, member string")
     result = job.mapInPandas(run, "target string, lines bigint")
     result.collect()
@@ -71,6 +73,7 @@ def write_period_archives(
     archive behind a single header line.  Manifest columns: year, quarter,
     archive_name, member_name, data_rows.
     """
+    ship_package(spark)
     year_col, quarter_col = period_cols
     header, line = format_lines(rows)
     staged = f"{folder}/_staged_text"

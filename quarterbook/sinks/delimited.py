@@ -68,27 +68,29 @@ def write_single_csv(
     df: DataFrame,
     path: str,
     sep: str = ";",
-    order_by: list[Column] | None = None,
+    order_by: list[str] | None = None,
+    hidden: list[str] | None = None,
 ) -> str:
     """Write ``df`` as exactly one delimited file at ``path`` and return that path.
 
-    Rows are rendered to text in parallel; the optional ordering is a range
-    shuffle, and only the final write of the single file is serial.
+    Rows are rendered to text in parallel and sorted with a range shuffle on
+    ``order_by`` (column names, ascending) behind the header line; only the
+    final write of the single file runs in one task.  Columns in ``hidden``
+    may order the rows but are not written.
     """
-    header, line = format_lines(df, sep)
-    lines = df.select(line.alias("value"))
-    if order_by:
-        lines = df.orderBy(*order_by).select(line.alias("value"))
-    head = spark.createDataFrame([(header,)], "value string").withColumn("__k", F.lit(0))
-    body = lines.withColumn("__k", F.lit(1))
-    staged = f"{path}.parts"
-    (
-        head.unionByName(body)
-        .coalesce(1)
-        .select("value")
-        .write.mode("overwrite")
-        .option("lineSep", "\n")
-        .text(staged)
+    header, line = format_lines(df.drop(*(hidden or [])), sep)
+    keys = order_by or []
+    types = {f.name: f.dataType for f in df.schema.fields}
+    body = df.select(
+        F.lit(1).alias("__k"), *[F.col(c).alias(f"__o{i}") for i, c in enumerate(keys)], line.alias("value")
+    )
+    head = spark.range(1).select(
+        F.lit(0).alias("__k"),
+        *[F.lit(None).cast(types[c]).alias(f"__o{i}") for i, c in enumerate(keys)],
+        F.lit(header).alias("value"),
     )
+    ordered = head.unionByName(body).orderBy("__k", *[f"__o{i}" for i in range(len(keys))])
+    staged = f"{path}.parts"
+    ordered.coalesce(1).select("value").write.mode("overwrite").option("lineSep", "\n").text(staged)
     rename(spark, single_part_file(spark, staged, ".txt"), path)
     return path
