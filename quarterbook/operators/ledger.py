@@ -122,7 +122,7 @@ def choose_delimiter(header: Column) -> Column:
     return expr
 
 
-def member_catalog_from_headers(lines: DataFrame) -> DataFrame:
+def member_catalog_from_headers(lines: DataFrame, require_csv_name: bool = True) -> DataFrame:
     """One row per member that has a line 1, describing its layout and acceptance.
 
     Columns: archive, member, year, quarter, delimiter, headers (unquoted header
@@ -131,7 +131,7 @@ def member_catalog_from_headers(lines: DataFrame) -> DataFrame:
     reason (null when accepted) and accepted.
     """
     header_rows = clean_lines(lines.filter(F.col("line_no") == 1).select(*LINE_KEY, "line"))
-    is_csv = F.lower(F.col("member")).endswith(".csv")
+    is_csv = F.lower(F.col("member")).endswith(".csv") if require_csv_name else F.lit(True)
     period = parse_period(base_name(F.col("member")))
     cat = header_rows.select(
         *MEMBER_KEY,

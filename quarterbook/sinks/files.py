@@ -49,3 +49,11 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:") :]
     return path
+
+
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Sub-folders directly inside ``folder`` (empty when it does not exist)."""
+    fs, p = _fs_and_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory())
