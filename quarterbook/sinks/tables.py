@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-FACT_SCHEMA = StructType.fromDDL(
+from quarterbook.schemas import schema
+
+FACT_SCHEMA = schema(
     "line_id bigint, row_id bigint, operator_id string, legal_name string, quarter smallint, "
     "year smallint, amount decimal(20,2), suspicious boolean"
 )
 
-EXPENSE_ROW_SCHEMA = StructType.fromDDL(
+EXPENSE_ROW_SCHEMA = schema(
     "archive string, member string, line_no int, operator_id string, legal_name string, "
     "year smallint, quarter smallint, amount decimal(20,2), suspicious boolean"
 )

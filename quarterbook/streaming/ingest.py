@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterbook.schemas import schema
+
 from quarterbook.operators import ledger
 from quarterbook.operators.keys import assign_row_ids
 from quarterbook.plans import warehouse
 from quarterbook.sinks.files import list_dirs
 from quarterbook.sinks.tables import EXPENSE_ROW_SCHEMA, FACT_SCHEMA
 
-LEDGER_SCHEMA = StructType.fromDDL("line_id bigint, archive string, member string, line_no int, line string")
-EXPORT_SCHEMA = StructType.fromDDL(
+LEDGER_SCHEMA = schema("line_id bigint, archive string, member string, line_no int, line string")
+EXPORT_SCHEMA = schema(
     "line_id bigint, file_name string, cnpj string, razao_social string, trimestre string, ano string, "
     "valor_despesas string, suspeito string"
 )
@@ -61,7 +63,7 @@ class LedgerStream:
         spark = batch.sparkSession
         arrived = batch.select(*ledger.LINE_KEY, "line").withColumn("arrival", F.lit(batch_id).cast("bigint"))
         arrived.write.mode("overwrite").parquet(f"{self.landing}/batch_id={batch_id}")
-        landing_schema = StructType.fromDDL("archive string, member string, line_no int, line string, arrival bigint")
+        landing_schema = schema("archive string, member string, line_no int, line string, arrival bigint")
         landed = _read_batches(spark, self.landing, landing_schema, before=batch_id + 1)
         headers = landed.filter(F.col("line_no") == 1)
         catalog = ledger.member_catalog_from_headers(headers).join(
