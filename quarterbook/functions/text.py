@@ -19,9 +19,16 @@ def strip_space(text: Column) -> Column:
     return F.trim(text)
 
 
+# Characters Python's str.strip() removes: ASCII and Unicode white space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_white(text: Column) -> Column:
     """Remove surrounding white space of any kind (tabs, newlines, no-break spaces)."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def blank_to_null(text: Column) -> Column:

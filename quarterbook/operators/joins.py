@@ -43,7 +43,11 @@ def join_dimension(
     ``spread`` is a fact-side expression that differs between rows of one key
     (a line number or row id); rows of one key are spread over ``salt_buckets``
     tasks by it, and every dimension row is repeated once per salt value.
+
+    The dimension is cached before it is counted, so the size check and the
+    join read it once; a lost cached block is recomputed from its lineage.
     """
+    dim = dim.cache()
     if fits_broadcast(dim, max_broadcast_rows):
         return facts.join(F.broadcast(dim), on, how)
     if spread is None or salt_buckets <= 1:

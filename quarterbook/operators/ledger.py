@@ -56,7 +56,7 @@ def _field_pattern(delimiter: str) -> str:
     match consumes at least one character and empty fields are kept.
     """
     outside = "\\|" if delimiter == "|" else delimiter
-    return outside + '((?:[^' + delimiter + '"]|"[^"]*(?:"|\\z))*)'
+    return outside + '((?:[^' + delimiter + '"]++|"[^"]*+"?)*+)'
 
 
 def split_fields_with(text: Column, delimiter: str) -> Column:
@@ -75,7 +75,7 @@ def split_fields(text: Column, delimiter: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove the quotes around a field; a doubled quote inside becomes one."""
-    quoted = field.rlike(r'\A"[\s\S]*"\z') & (F.length(field) >= 2)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
@@ -171,9 +171,23 @@ def member_catalog_from_headers(lines: DataFrame, require_csv_name: bool = True)
     return cat.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop("header_text")
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Hash-spread lines over all cores when the scan yields fewer partitions than that.
+
+    Parsing is CPU-bound; a few large input files give a few scan tasks, and
+    spreading their lines by key (no sort, deterministic) lets every core
+    parse.  Inputs that already have enough partitions are left as they are.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, *LINE_KEY)
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Non-empty lines after the header, with ``text`` cleaned."""
-    return clean_lines(lines.filter(F.col("line_no") > 1)).filter(F.col("text") != "")
+    body = lines.filter(F.col("line_no") > 1).select(*LINE_KEY, "line")
+    return clean_lines(spread_lines(body)).filter(F.col("text") != "")
 
 
 def attach_layout(

@@ -141,8 +141,9 @@ def _facts(spark: SparkSession, root: str, numbered: bool = False) -> DataFrame:
     return typed.select("line_id", "operator_id", "legal_name", "quarter", "year", "amount", "suspicious")
 
 
-def _registry(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.load_registry(read_table(spark, root, OPERATOR_REGISTRY)).accepted
+def _registry(spark: SparkSession, root: str, numbered: bool = False) -> DataFrame:
+    """Loaded registry rows; row ids only when asked for."""
+    return warehouse.load_registry(read_table(spark, root, OPERATOR_REGISTRY), numbered=numbered).accepted
 
 
 def top_growth_job(spark: SparkSession, root: str) -> DataFrame:
@@ -225,7 +226,7 @@ def fallback_label_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_join_job(spark: SparkSession, root: str) -> DataFrame:
-    return lookup_join(_facts(spark, root), _registry(spark, root))
+    return lookup_join(_facts(spark, root), _registry(spark, root, numbered=True))
 
 
 def unmatched_operators_job(spark: SparkSession, root: str) -> DataFrame:

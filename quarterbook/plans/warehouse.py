@@ -138,15 +138,22 @@ def clean_registry(registry: DataFrame) -> DataFrame:
     )
 
 
-def load_registry(registry: DataFrame, start_row_id: int = 0) -> Load:
-    """One typed row per operator code: the lowest ``line_id`` of each trimmed code wins."""
+def load_registry(registry: DataFrame, start_row_id: int = 0, numbered: bool = True) -> Load:
+    """One typed row per operator code: the lowest ``line_id`` of each trimmed code wins.
+
+    With ``numbered=False`` the ``row_id`` column is left null, for readers
+    that only look operators up by code.
+    """
     cleaned = clean_registry(registry)
     has_code = F.coalesce(F.col("operator_id") != "", F.lit(False))
     coded = cleaned.filter(has_code)
     first = coded.groupBy("operator_id").agg(F.min("line_id").alias("kept_line_id"))
     ranked = coded.join(first, "operator_id")
     kept = ranked.filter(F.col("line_id") == F.col("kept_line_id")).drop("kept_line_id")
-    accepted = assign_row_ids(kept, "line_id", start_row_id).select(*REGISTRY_COLUMNS)
+    if numbered:
+        accepted = assign_row_ids(kept, "line_id", start_row_id).select(*REGISTRY_COLUMNS)
+    else:
+        accepted = kept.withColumn("row_id", F.lit(None).cast("bigint")).select(*REGISTRY_COLUMNS)
     duplicates = ranked.filter(F.col("line_id") != F.col("kept_line_id")).select(
         "line_id", F.lit("duplicate_code").alias("reason"), "operator_id", "kept_line_id"
     )
