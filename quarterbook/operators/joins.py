@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Dimensions up to this many rows are broadcast to every task.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
 # Number of salt values used when the dimension is too large to broadcast.
 DEFAULT_SALT_BUCKETS = 16

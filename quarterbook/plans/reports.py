@@ -225,6 +225,17 @@ def fallback_label_job(spark: SparkSession, root: str) -> DataFrame:
     return fallback_label(_facts(spark, root), _registry(spark, root))
 
 
+def operator_period_totals(facts: DataFrame) -> DataFrame:
+    """Per operator and quarter: total loaded amount and row count (the quarter grain of the reports)."""
+    return facts.groupBy("operator_id", "year", "quarter").agg(
+        F.sum("amount").cast("decimal(38,2)").alias("total"), F.count("*").alias("rows")
+    )
+
+
+def operator_period_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    return operator_period_totals(_facts(spark, root))
+
+
 def lookup_join_job(spark: SparkSession, root: str) -> DataFrame:
     return lookup_join(_facts(spark, root), _registry(spark, root, numbered=True))
 

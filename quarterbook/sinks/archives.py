@@ -38,8 +38,10 @@ def _write_zip(target: str, member: str, header: str | None, parts: list[str]) -
                         lines += chunk.count(b"\n")
                         dst.write(chunk)
     if storage.exists(target):
-        storage.delete_file(target)
-    storage.move(temporary, target)
+        # An earlier attempt of this task already committed the archive; drop only our own copy.
+        storage.delete_file(temporary)
+    else:
+        storage.move(temporary, target)
     return lines
 
 

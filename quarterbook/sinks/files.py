@@ -1,6 +1,6 @@
 """Small file-system helpers that run through Hadoop's FileSystem API.
 
-They only rename or list paths; data never passes through the driver.
+They only rename or list paths; data never passes through the Spark driver.
 """
 
 from __future__ import annotations
