@@ -61,7 +61,8 @@ def assign_row_ids(
     n = _partitions(df, buckets)
     probs = [i / n for i in range(1, n)]
     bounds = df.agg(F.percentile_approx(F.col(order_col), probs, 10_000).alias("b")).first()["b"] or []
-    splits = [float("-inf"), *sorted({float(b) for b in bounds}), float("inf")]
+    inner = sorted({float(b) for b in bounds}) or [0.0]
+    splits = [float("-inf"), *inner, float("inf")]
     keyed = df.withColumn("__x", F.col(order_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="__x", outputCol="__b", handleInvalid="keep").transform(keyed)
     ranked = bucketed.drop("__x").withColumn(

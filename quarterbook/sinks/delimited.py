@@ -89,7 +89,12 @@ def write_single_csv(
         *[F.lit(None).cast(types[c]).alias(f"__o{i}") for i, c in enumerate(keys)],
         F.lit(header).alias("value"),
     )
-    ordered = head.unionByName(body).orderBy("__k", *[f"__o{i}" for i in range(len(keys))])
+    if keys:
+        ordered = head.unionByName(body).orderBy("__k", *[f"__o{i}" for i in range(len(keys))])
+    else:
+        # No order asked for: the header's partition comes first in the union, and
+        # coalescing to one partition keeps partition order without a sort.
+        ordered = head.unionByName(body)
     staged = f"{path}.parts"
     ordered.coalesce(1).select("value").write.mode("overwrite").option("lineSep", "\n").text(staged)
     rename(spark, single_part_file(spark, staged, ".txt"), path)

@@ -153,3 +153,11 @@ def test_period_archives(spark, scratch):
         assert z.infolist()[0].compress_type == zipfile.ZIP_DEFLATED
         assert z.read("consolidado_2023_4.csv").decode() == 'year;quarter;name;amount\n2023;4;"c;d";-1.00\n'
     assert not [p for p in Path(scratch).iterdir() if ".tmp-" in p.name]
+
+
+def test_single_csv_without_order_keeps_header_first(spark, scratch):
+    df = spark.range(0, 5000, numPartitions=9).selectExpr("id", "cast(id as decimal(20,2)) as amount")
+    path = write_single_csv(spark, df, f"{scratch}/plain.csv")
+    lines = Path(path.replace("file:", "")).read_text(encoding="utf-8").splitlines()
+    assert lines[0] == "id;amount"
+    assert sorted(lines[1:]) == sorted(f"{i};{i}.00" for i in range(5000))
