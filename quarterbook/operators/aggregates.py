@@ -63,9 +63,9 @@ def operator_totals(facts: DataFrame, registry: DataFrame, limit=DEFAULT_MAGNITU
 
 def state_summary(op_totals: DataFrame) -> DataFrame:
     """Per state: total, distinct operators and mean total per operator (rounded)."""
-    agg = op_totals.groupBy("state").agg(
-        F.sum("total").alias("__sum"), F.count_distinct("operator_id").alias("operator_count")
-    )
+    # Operator totals hold one row per (state, operator), so counting rows
+    # counts distinct operators without a second aggregation level.
+    agg = op_totals.groupBy("state").agg(F.sum("total").alias("__sum"), F.count("*").alias("operator_count"))
     return agg.select(
         "state",
         F.col("__sum").cast(MONEY).alias("total"),
@@ -100,14 +100,14 @@ def global_mean(facts: DataFrame, limit=DEFAULT_MAGNITUDE_LIMIT) -> DataFrame:
 def compare_to_mean(values: DataFrame, value_col: str = "amount") -> DataFrame:
     """Add ``above``: value strictly above the mean of all values, compared exactly.
 
-    The one-row (sum, count) is joined on a constant key, a broadcast of one
-    row, and ``value * count > sum`` avoids rounding the mean.
+    The global (sum, count) is a scalar subquery, computed once and inlined
+    as a value: no join and no single-partition window over the rows.
+    ``value * count > sum`` avoids rounding the mean.
     """
-    stats = values.agg(F.sum(value_col).alias("__s"), F.count("*").alias("__n")).withColumn("__k", F.lit(1))
-    keyed = values.withColumn("__k", F.lit(1))
-    joined = keyed.join(F.broadcast(stats), "__k")
-    above = F.col(value_col) * F.col("__n").cast("decimal(20,0)") > F.col("__s")
-    return joined.withColumn("above", above).drop("__k", "__s", "__n")
+    stats = values.agg(F.struct(F.sum(value_col).alias("s"), F.count("*").alias("n")).alias("stats"))
+    totals = stats.scalar()
+    above = F.col(value_col) * totals.getField("n").cast("decimal(20,0)") > totals.getField("s")
+    return values.withColumn("above", above)
 
 
 def count_above(marked: DataFrame, key: str = "operator_id", min_above: int = 2) -> DataFrame:

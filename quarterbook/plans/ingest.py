@@ -96,15 +96,29 @@ def suspicious_rows(lines: DataFrame) -> DataFrame:
 
 
 def union_periods(rows: DataFrame) -> DataFrame:
-    """Per period: accepted members, rows (repeats counted) and distinct operators."""
-    return (
-        rows.groupBy("year", "quarter")
-        .agg(
-            F.count_distinct("archive", "member").alias("members"),
-            F.count("*").alias("rows"),
-            F.count_distinct("operator_id").alias("distinct_operators"),
-        )
-        .select("year", "quarter", "members", "rows", "distinct_operators")
+    """Per period: accepted members, rows (repeats counted) and distinct operators.
+
+    The two distinct counts are taken by two narrow aggregations joined on the
+    period, instead of one aggregation that would expand every row per count.
+    """
+    per_member = rows.groupBy("year", "quarter", "archive", "member").agg(F.count("*").alias("n"))
+    members = per_member.groupBy("year", "quarter").agg(
+        F.count("*").alias("members"), F.sum("n").cast("bigint").alias("rows")
+    )
+    operators = (
+        rows.filter(F.col("operator_id").isNotNull())
+        .groupBy("year", "quarter", "operator_id")
+        .agg(F.count("*").alias("n"))
+        .groupBy("year", "quarter")
+        .agg(F.count("*").alias("distinct_operators"))
+    )
+    joined = members.join(operators, ["year", "quarter"], "left")
+    return joined.select(
+        "year",
+        "quarter",
+        "members",
+        "rows",
+        F.coalesce(F.col("distinct_operators"), F.lit(0)).cast("bigint").alias("distinct_operators"),
     )
 
 

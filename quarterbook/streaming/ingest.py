@@ -51,37 +51,59 @@ def _read_batches(spark: SparkSession, folder: str, schema: StructType, before:
 
 
 class LedgerStream:
-    """Consolidate a stream of ledger lines into ``folder/rows`` (one folder per batch)."""
+    """Consolidate a stream of ledger lines into ``folder/rows`` (one folder per batch).
+
+    Every batch lands its lines bucketed by a hash of the member, and its
+    header lines in a small side table.  The member catalog is built from the
+    side table only; earlier lines are read back only from the buckets of
+    members whose header arrived in this batch.
+    """
+
+    BUCKETS = 64
+    LANDING_SCHEMA = schema("archive string, member string, line_no int, line string, arrival bigint")
 
     def __init__(self, folder: str):
         self.folder = folder
         self.landing = f"{folder}/landing"
+        self.headers = f"{folder}/headers"
         self.rows = f"{folder}/rows"
         self.rejected = f"{folder}/rejected"
 
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("archive", "member"), F.lit(self.BUCKETS)).cast("int")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         arrived = batch.select(*ledger.LINE_KEY, "line").withColumn("arrival", F.lit(batch_id).cast("bigint"))
-        arrived.write.mode("overwrite").parquet(f"{self.landing}/batch_id={batch_id}")
-        landing_schema = schema("archive string, member string, line_no int, line string, arrival bigint")
-        landed = _read_batches(spark, self.landing, landing_schema, before=batch_id + 1)
-        headers = landed.filter(F.col("line_no") == 1)
+        arrived.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.landing}/batch_id={batch_id}"
+        )
+        fresh = self._landed(spark, [f"{self.landing}/batch_id={batch_id}"])
+        fresh.filter(F.col("line_no") == 1).write.mode("overwrite").parquet(f"{self.headers}/batch_id={batch_id}")
+        headers = _read_batches(spark, self.headers, self.LANDING_SCHEMA, before=batch_id + 1)
         catalog = ledger.member_catalog_from_headers(headers).join(
             headers.select(*ledger.MEMBER_KEY, F.col("arrival").alias("header_arrival")), ledger.MEMBER_KEY
         )
         ready = catalog.filter(F.col("accepted"))
-        new_headers = ready.filter(F.col("header_arrival") == batch_id).select(*ledger.MEMBER_KEY)
-        fresh = landed.filter(F.col("arrival") == batch_id)
-        waiting = landed.filter(F.col("arrival") < batch_id).join(
-            F.broadcast(new_headers), ledger.MEMBER_KEY, "left_semi"
-        )
-        due = fresh.unionByName(waiting).drop("arrival")
-        rows = ledger.expense_rows(ledger.expense_fields(due, ready))
+        new_headers = ready.filter(F.col("header_arrival") == batch_id).select(*ledger.MEMBER_KEY).cache()
+        buckets = {r[0] for r in new_headers.select(self._bucket()).distinct().collect()}
+        due = fresh
+        present = []
+        for landed in _batches(spark, self.landing, before=batch_id) if buckets else []:
+            present += [d for d in list_dirs(spark, landed) if int(d.rsplit("bucket=", 1)[-1]) in buckets]
+        if present:
+            waiting = self._landed(spark, present).join(F.broadcast(new_headers), ledger.MEMBER_KEY, "left_semi")
+            due = fresh.unionByName(waiting)
+        rows = ledger.expense_rows(ledger.expense_fields(due.drop("arrival"), ready))
         rows.write.mode("overwrite").parquet(f"{self.rows}/batch_id={batch_id}")
         rejected = catalog.filter(~F.col("accepted") & (F.col("header_arrival") == batch_id)).select(
             *ledger.MEMBER_KEY, "year", "quarter", "delimiter", "reason"
         )
         rejected.write.mode("overwrite").parquet(f"{self.rejected}/batch_id={batch_id}")
+        new_headers.unpersist()
+
+    def _landed(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        return spark.read.schema(self.LANDING_SCHEMA).parquet(*paths).select(*self.LANDING_SCHEMA.fieldNames())
 
     def result(self, spark: SparkSession) -> DataFrame:
         return _read_batches(spark, self.rows, EXPENSE_ROW_SCHEMA).select(*EXPENSE_ROW_SCHEMA.fieldNames())

@@ -61,3 +61,12 @@ def test_report_aggregates_before_joining(spark, data_dir):
     registry = load_registry(spark.read.parquet(f"{root}/operator_registry.parquet")).accepted
     text = plan(state_distribution(facts, registry))
     assert "partial_sum" in text and "TakeOrderedAndProject" in text
+
+
+def test_global_mean_needs_no_join(spark, data_dir):
+    from quarterbook.operators.aggregates import compare_to_mean
+
+    root = str(data_dir / "sf0.001")
+    facts = load_expenses(spark.read.parquet(f"{root}/expense_exports.parquet")).accepted
+    text = plan(compare_to_mean(within_magnitude(facts)))
+    assert "NestedLoopJoin" not in text and "CartesianProduct" not in text and "Subquery" in text

@@ -149,3 +149,20 @@ def test_field_split_regex(spark):
         for r in df.select(F.transform(ledger.split_fields_with(F.col("t"), ";"), ledger.unquote)).collect()
     ]
     assert got == [["", "b"], ["a", ""], ["", ""], ["x;y", "z"], ["a", '"bc;d'], ['a"b', "c"]]
+
+
+def test_union_periods_counts(spark):
+    from quarterbook.plans.ingest import union_periods
+
+    lines = odd_lines()
+    expected_rows, _ = brute.consolidate(lines)
+    expected = {}
+    for a, m, _n, op, _name, y, q, _amt, _sus in expected_rows:
+        e = expected.setdefault((y, q), [set(), 0, set()])
+        e[0].add((a, m))
+        e[1] += 1
+        if op is not None:
+            e[2].add(op)
+    rows = consolidate(spark.createDataFrame(lines, LINE_SCHEMA)).rows
+    got = {(r.year, r.quarter): (r.members, r.rows, r.distinct_operators) for r in union_periods(rows).collect()}
+    assert got == {k: (len(v[0]), v[1], len(v[2])) for k, v in expected.items()}
