@@ -21,9 +21,18 @@ def parse_decimal_comma(text: Column) -> Column:
     so thousands separators (``1.234,56``), exponents and junk give null, as do
     values with more than 18 integer digits.  Rounding is half away from zero.
     """
+    return decimal_from_dotted(dotted_text(text))
+
+
+def dotted_text(text: Column) -> Column:
+    """Text trimmed of surrounding white space with a comma turned into a point."""
     from quarterbook.functions.text import strip_white
 
-    dotted = F.translate(strip_white(text), ",", ".")
+    return F.translate(strip_white(text), ",", ".")
+
+
+def decimal_from_dotted(dotted: Column) -> Column:
+    """``decimal(20,2)`` of text already passed through ``dotted_text``; else null."""
     return F.when(dotted.rlike(_PLAIN_NUMBER), dotted.try_cast(MONEY))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.dates import parse_date
-from quarterbook.functions.numbers import MONEY, parse_decimal_comma
+from quarterbook.functions.numbers import MONEY, decimal_from_dotted, dotted_text
 from quarterbook.functions.periods import base_name, parse_period
 from quarterbook.functions.text import strip_white
 from quarterbook.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_dimension
@@ -65,12 +65,20 @@ def split_fields_with(text: Column, delimiter: str) -> Column:
 
 
 def split_fields(text: Column, delimiter: Column) -> Column:
-    """Raw fields of ``text`` split at a per-row ``delimiter`` (one of ``DELIMITERS``)."""
-    expr = None
-    for d in DELIMITERS:
-        branch = split_fields_with(text, d)
-        expr = F.when(delimiter == d, branch) if expr is None else expr.when(delimiter == d, branch)
-    return expr
+    """Raw fields of ``text`` split at a per-row ``delimiter`` (one of ``DELIMITERS``).
+
+    A line without any double quote is split with a plain split on the
+    delimiter, which gives the same fields much faster; only lines holding a
+    quote pay for the quote-aware regular expression.  Both patterns are built
+    from the row's delimiter, so the generated code holds one split of each
+    kind rather than one per delimiter; Spark compiles a pattern again only
+    when it changes from one row to the next, which is rare because the lines
+    of a member share their delimiter.
+    """
+    outside = F.when(delimiter == "|", F.lit("\\|")).otherwise(delimiter)
+    field_pattern = F.concat(outside, F.lit("((?:[^"), delimiter, F.lit('"]++|"[^"]*+"?)*+)'))
+    quote_aware = F.regexp_extract_all(F.concat(delimiter, text), field_pattern, 1)
+    return F.when(text.contains('"'), quote_aware).otherwise(F.split(text, outside, -1))
 
 
 def unquote(field: Column) -> Column:
@@ -251,21 +259,35 @@ def expense_fields(
 
 
 def balance_delta(fields: DataFrame) -> DataFrame:
-    """Add ``opening``, ``closing`` and ``amount = closing - opening`` (null if either is null)."""
-    out = fields.withColumn("opening", parse_decimal_comma(F.col("opening_raw")))
-    out = out.withColumn("closing", parse_decimal_comma(F.col("closing_raw")))
-    return out.withColumn("amount", (F.col("closing") - F.col("opening")).try_cast(MONEY))
+    """Add ``opening``, ``closing`` and ``amount = closing - opening`` (null if either is null).
+
+    Balances are read as ``parse_decimal_comma`` reads them.  The cleaned
+    texts get their own projection first: the shape check and the cast then
+    share one cleaning per field, which Spark would otherwise repeat because
+    the cast sits in a conditional branch.
+    """
+    staged = fields.withColumn("_opening_text", dotted_text(F.col("opening_raw"))).withColumn(
+        "_closing_text", dotted_text(F.col("closing_raw"))
+    )
+    out = staged.withColumn("opening", decimal_from_dotted(F.col("_opening_text")))
+    out = out.withColumn("closing", decimal_from_dotted(F.col("_closing_text")))
+    out = out.withColumn("amount", (F.col("closing") - F.col("opening")).try_cast(MONEY))
+    return out.drop("_opening_text", "_closing_text")
 
 
 def flag_period_mismatch(fields: DataFrame) -> DataFrame:
     """Add ``mismatch``: the line's date is missing, unreadable or outside the member's quarter.
 
-    Members without a date column are never flagged.
+    Members without a date column are never flagged.  The trimmed text and
+    the parsed date each get their own projection, so every line is trimmed
+    and parsed once although the checks refer to them several times.
     """
-    entry = parse_date(strip_white(F.col("date_raw")))
+    staged = fields.withColumn("_date_text", strip_white(F.col("date_raw")))
+    staged = staged.withColumn("_entry", parse_date(F.col("_date_text")))
+    entry = F.col("_entry")
     differs = (F.year(entry) != F.col("year")) | (F.quarter(entry) != F.col("quarter"))
     mismatch = F.when(~F.col("has_date"), F.lit(False)).otherwise(F.coalesce(differs, F.lit(True)))
-    return fields.withColumn("mismatch", mismatch)
+    return staged.withColumn("mismatch", mismatch).drop("_date_text", "_entry")
 
 
 def flag_suspicious(rows: DataFrame) -> DataFrame:
