@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.operators import ledger
+from quarterbook.operators.keys import number_rows
 from quarterbook.plans import warehouse
 from quarterbook.plans.ingest import consolidate
 from quarterbook.plans.layouts import filter_files_by_keywords
@@ -150,13 +151,22 @@ def resumable_consolidate(
     if committed:
         done = spark.read.parquet(*[f"{d}/record" for d in committed]).select(*ledger.MEMBER_KEY)
         members = members.join(done, ledger.MEMBER_KEY, "left_anti")
-    todo = sorted((r.archive, r.member) for r in members.collect())
+    # Pending members are numbered in (archive, member) order on the executors;
+    # only their count reaches the driver.  Batch b holds positions
+    # b * members_per_batch + 1 .. (b + 1) * members_per_batch.
+    pending = (
+        number_rows(members, ["archive", "member"], out="position")
+        .select(*ledger.MEMBER_KEY, F.floor((F.col("position") - 1) / members_per_batch).alias("batch"))
+        .cache()
+    )
+    batch_count = -(-pending.count() // members_per_batch)
     made = 0
-    for start in range(0, len(todo), members_per_batch):
+    for batch in range(batch_count):
         if stop_after is not None and made >= stop_after:
+            pending.unpersist()
             raise StopRequested(f"stopped after {made} batches")
-        chunk = todo[start : start + members_per_batch]
-        chosen = spark.createDataFrame(chunk, "archive string, member string")
+        # At most members_per_batch rows, so broadcasting the batch is bounded.
+        chosen = pending.filter(F.col("batch") == batch).select(*ledger.MEMBER_KEY)
         subset = lines.join(F.broadcast(chosen), ledger.MEMBER_KEY, "left_semi")
         result = consolidate(subset)
         temporary = f"{folder}/_tmp-{uuid.uuid4().hex}"
@@ -169,6 +179,7 @@ def resumable_consolidate(
         record.write.mode("overwrite").parquet(f"{temporary}/record")
         rename(spark, temporary, f"{batches}/{uuid.uuid4().hex}")
         made += 1
+    pending.unpersist()
     return resumed_rows(spark, folder)
 
 

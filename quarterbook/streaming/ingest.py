@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from quarterbook.schemas import schema
 
 from quarterbook.operators import ledger
+from quarterbook.operators.joins import join_dimension
 from quarterbook.operators.keys import assign_row_ids
 from quarterbook.plans import warehouse
 from quarterbook.sinks.files import list_dirs
@@ -92,7 +93,9 @@ class LedgerStream:
         for landed in _batches(spark, self.landing, before=batch_id) if buckets else []:
             present += [d for d in list_dirs(spark, landed) if int(d.rsplit("bucket=", 1)[-1]) in buckets]
         if present:
-            waiting = self._landed(spark, present).join(F.broadcast(new_headers), ledger.MEMBER_KEY, "left_semi")
+            waiting = join_dimension(
+                self._landed(spark, present), new_headers, ledger.MEMBER_KEY, "left_semi", spread=F.col("line_no")
+            )
             due = fresh.unionByName(waiting)
         rows = ledger.expense_rows(ledger.expense_fields(due.drop("arrival"), ready))
         rows.write.mode("overwrite").parquet(f"{self.rows}/batch_id={batch_id}")
