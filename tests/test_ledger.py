@@ -166,3 +166,26 @@ def test_union_periods_counts(spark):
     rows = consolidate(spark.createDataFrame(lines, LINE_SCHEMA)).rows
     got = {(r.year, r.quarter): (r.members, r.rows, r.distinct_operators) for r in union_periods(rows).collect()}
     assert got == {k: (len(v[0]), v[1], len(v[2])) for k, v in expected.items()}
+
+
+def test_row_delimiter_split_matches_each_fixed_delimiter(spark):
+    # Lines with and without quotes, empty fields, a trailing delimiter and a
+    # quoted delimiter, written once per delimiter.
+    shapes = ["a{d}b{d}c", "{d}b", "a{d}", "{d}", "x", '"x{d}y"{d}z', '"a""b"{d}c', "1,5{d}2.5{d} 3 "]
+    rows = [(d, s.format(d=d)) for d in ledger.DELIMITERS for s in shapes]
+    df = spark.createDataFrame(rows, "d string, t string")
+    per_row = ledger.split_fields(F.col("t"), F.col("d"))
+    fixed = None
+    for d in ledger.DELIMITERS:
+        branch = ledger.split_fields_with(F.col("t"), d)
+        fixed = F.when(F.col("d") == d, branch) if fixed is None else fixed.when(F.col("d") == d, branch)
+    got = df.select(
+        "d",
+        "t",
+        F.transform(per_row, ledger.unquote).alias("row"),
+        F.transform(fixed, ledger.unquote).alias("fixed"),
+    ).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r.row == r.fixed, (r.d, r.t)
+        assert r.row == brute.split(r.t, r.d), (r.d, r.t)
