@@ -70,3 +70,18 @@ def test_global_mean_needs_no_join(spark, data_dir):
     facts = load_expenses(spark.read.parquet(f"{root}/expense_exports.parquet")).accepted
     text = plan(compare_to_mean(within_magnitude(facts)))
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text and "Subquery" in text
+
+
+def test_data_lines_are_split_by_one_expression_of_each_kind(spark, data_dir):
+    # The delimiter comes from each member's layout, so the data-line projection
+    # holds one quote-aware split and one plain split, not a copy per delimiter
+    # (which bloats the generated code past the JIT's method size limit).
+    lines = spark.read.parquet(str(data_dir / "sf0.001" / "ledger_lines.parquet"))
+    projections = [
+        node for node in plan(consolidate(lines).rows).splitlines() if "Project" in node and "regexp_extract_all" in node
+    ]
+    data_line_projections = [node for node in projections if "delimiter" in node and "line_no" in node]
+    assert data_line_projections
+    for node in data_line_projections:
+        assert node.count("regexp_extract_all(") == 1
+        assert node.count(" split(") + node.count("(split(") == 1
