@@ -55,5 +55,9 @@ def map_batches(
     return df.mapInArrow(run, fields)
 
 
-def row_count(spark: SparkSession, df: DataFrame) -> int:
-    return df.count()
+def unused_name(df: DataFrame, base: str) -> str:
+    """``base``, with as many underscores appended as it takes to clash with no column."""
+    taken = {c.lower() for c in df.columns}
+    while base.lower() in taken:
+        base += "_"
+    return base
