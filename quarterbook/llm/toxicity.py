@@ -85,10 +85,9 @@ class ToxicityModel:
         labels = np.array(toxic, float)
         if not len(labels) or labels.min() == labels.max():
             return cls({}, -4.0 if not labels.sum() else 4.0)
-        found = [text_features(t) for t in texts]
         counts = [Counter(), Counter()]
-        for own, label in zip(found, toxic):
-            counts[label].update(own)
+        for text, label in zip(texts, toxic):
+            counts[label].update(text_features(text))
         sizes = [len(labels) - labels.sum(), labels.sum()]
 
         def favour(feature: bytes) -> float:  # signed G-statistic, so rare and chance findings rank low
@@ -106,8 +105,8 @@ class ToxicityModel:
             return cls({}, float(np.log(sizes[1] / sizes[0])))
         names = {f: i for i, f in enumerate(dict.fromkeys(telling[: features // 2] + telling[-features // 2 :]))}
         present = np.zeros((len(texts), len(names)), np.float32)
-        for row, own in zip(present, found):
-            row[[names[f] for f in own if f in names]] = 1
+        for row, text in zip(present, texts):
+            row[[names[f] for f in text_features(text) & names.keys()]] = 1
         target = label_model(present[:, [names[f] for f in chosen]].astype(float), labels)
         target = target.astype(np.float32)
         weights, bias = np.zeros(len(names), np.float32), 0.0
@@ -125,7 +124,7 @@ class ToxicityModel:
         return _sigmoid(np.array([self.bias + sum(map(get, text_features(t) & known)) for t in texts], float))
 
 
-def fit_toxicity_model(documents: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> ToxicityModel:
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, rows_per_class: int = 2000) -> ToxicityModel:
     """Fit on up to ``rows_per_class`` labelled texts of each class, those with the smallest hash of their id."""
     ready = labels.filter(F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     order = F.xxhash64("doc_id")
