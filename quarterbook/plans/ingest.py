@@ -95,16 +95,16 @@ def suspicious_rows(lines: DataFrame) -> DataFrame:
     return consolidate(lines).rows.select(*ledger.LINE_KEY, "suspicious")
 
 
-def union_periods(rows: DataFrame) -> DataFrame:
+def union_periods(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per period: accepted members, rows (repeats counted) and distinct operators.
 
-    The two distinct counts are taken by two narrow aggregations joined on the
-    period, instead of one aggregation that would expand every row per count.
+    Members come from the catalog, so one without data lines counts too.  The
+    counts are taken by narrow aggregations joined on the period, instead of
+    one aggregation that would expand every row per count.
     """
-    per_member = rows.groupBy("year", "quarter", "archive", "member").agg(F.count("*").alias("n"))
-    members = per_member.groupBy("year", "quarter").agg(
-        F.count("*").alias("members"), F.sum("n").cast("bigint").alias("rows")
-    )
+    members = catalog.filter("accepted").groupBy("year", "quarter").agg(F.count("*").alias("members"))
+    lines = rows.groupBy("year", "quarter").agg(F.count("*").alias("rows"))
+    members = members.join(lines, ["year", "quarter"], "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
     operators = (
         rows.filter(F.col("operator_id").isNotNull())
         .groupBy("year", "quarter", "operator_id")
@@ -196,8 +196,8 @@ def flag_suspicious_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_periods_job(spark: SparkSession, root: str) -> DataFrame:
-    rows = consolidate(read_table(spark, root, LEDGER_LINES)).rows
-    return union_periods(rows)
+    lines = read_table(spark, root, LEDGER_LINES)
+    return union_periods(consolidate(lines).rows, ledger.member_catalog_from_headers(lines))
 
 
 def quality_flag_counts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -28,17 +28,33 @@ CANONICAL_COLUMNS = [
 
 
 def normalized_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Data lines of readable members with their fields under canonical column names."""
+    """Data lines of readable members with their fields under canonical column names.
+
+    ``other_fields`` holds every further field of the line as JSON, each with
+    its header and value: columns without a canonical name, and all but the
+    first of those that share one.
+    """
     pos = {c: F.coalesce(F.array_position("names", c), F.lit(0)).cast("int") for c in CANONICAL_COLUMNS}
     layout = catalog.filter(F.col("delimiter").isNotNull()).select(
-        *ledger.MEMBER_KEY, "year", "quarter", "delimiter", *[p.alias(f"__{c}") for c, p in pos.items()]
+        *ledger.MEMBER_KEY, "year", "quarter", "delimiter", "headers", *[p.alias(f"__{c}") for c, p in pos.items()]
     )
-    joined = ledger.attach_layout(lines, layout, ["year", "quarter", "delimiter", *[f"__{c}" for c in pos]])
+    joined = ledger.attach_layout(lines, layout, ["year", "quarter", "delimiter", "headers", *[f"__{c}" for c in pos]])
     fields = ledger.split_fields(F.col("text"), F.col("delimiter"))
+    named = F.array(*[F.col(f"__{c}") for c in pos])
+    others = F.filter(
+        F.transform(
+            fields,
+            lambda value, i: F.struct(
+                (i + 1).alias("field_no"), F.try_element_at("headers", i + 1).alias("header"), ledger.unquote(value).alias("value")
+            ),
+        ),
+        lambda field: ~F.array_contains(named, field["field_no"]),
+    )
     return joined.select(
         *ledger.LINE_KEY,
         "year",
         "quarter",
+        F.when(F.size(others) > 0, F.to_json(others)).alias("other_fields"),
         *[ledger.field_at(fields, F.col(f"__{c}")).alias(c) for c in CANONICAL_COLUMNS],
     )
 

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.dates import parse_date
-from quarterbook.functions.numbers import MONEY, br_number_ok, coerce_smallint, parse_decimal_br, parse_money_strict
+from quarterbook.functions.numbers import MONEY, br_number_ok, coerce_smallint, parse_decimal_br, parse_decimal_comma, parse_money_strict
 from quarterbook.functions.text import blank_to_null, parse_bool, strip_space
 from quarterbook.operators.keys import assign_row_ids
+from quarterbook.sinks.tables import FACT_SCHEMA, read_partitioned
 from quarterbook.tables import EXPENSE_EXPORTS, OPERATOR_REGISTRY, SUMMARY_EXPORTS, read_table, run_folder
 
 
@@ -79,15 +80,23 @@ def expense_reject_reason(exports: DataFrame):
     )
 
 
-def typed_expenses(exports: DataFrame) -> DataFrame:
-    """Every export row typed, with ``reason`` (null when the row is accepted); no row ids yet."""
+AMOUNT_READERS = {"br": parse_decimal_br, "plain": lambda text: F.coalesce(parse_decimal_comma(text), F.lit(0).cast(MONEY))}
+
+
+def typed_expenses(exports: DataFrame, number_format: str = "br") -> DataFrame:
+    """Every export row typed, with ``reason`` (null when the row is accepted); no row ids yet.
+
+    ``number_format`` tells how amounts are written: ``br`` drops every dot as a
+    thousands mark, ``plain`` takes a dot or comma as the decimal mark, as in
+    the files that this package writes.
+    """
     return exports.select(
         "line_id",
         strip_space(F.col("cnpj")).alias("operator_id"),
         strip_space(F.col("razao_social")).alias("legal_name"),
         coerce_smallint(F.col("trimestre")).alias("quarter"),
         coerce_smallint(F.col("ano")).alias("year"),
-        parse_decimal_br(F.col("valor_despesas")).alias("amount"),
+        AMOUNT_READERS[number_format](F.col("valor_despesas")).alias("amount"),
         parse_bool(F.col("suspeito")).alias("suspicious"),
         expense_reject_reason(exports).alias("reason"),
         "cnpj",
@@ -96,9 +105,9 @@ def typed_expenses(exports: DataFrame) -> DataFrame:
     )
 
 
-def load_expenses(exports: DataFrame, start_row_id: int = 0) -> Load:
+def load_expenses(exports: DataFrame, start_row_id: int = 0, number_format: str = "br") -> Load:
     """Typed fact rows numbered in ``line_id`` order, and the rejects with their reason."""
-    typed = typed_expenses(exports)
+    typed = typed_expenses(exports, number_format)
     accepted = assign_row_ids(typed.filter(F.col("reason").isNull()), "line_id", start_row_id)
     rejected = typed.filter(F.col("reason").isNotNull()).select("line_id", "reason", "cnpj", "trimestre", "ano")
     return Load(accepted.select(*FACT_COLUMNS), rejected)
@@ -259,7 +268,7 @@ def load_warehouse(spark: SparkSession, root: str, folder: str) -> Warehouse:
     summary.rejected.write.mode("overwrite").parquet(f"{folder}/summary_rejected")
     registry.accepted.write.mode("overwrite").parquet(f"{folder}/registry")
     registry.rejected.write.mode("overwrite").parquet(f"{folder}/registry_rejected")
-    stored_facts = spark.read.parquet(f"{folder}/expenses").select(*FACT_COLUMNS)
+    stored_facts = read_partitioned(spark, f"{folder}/expenses", FACT_SCHEMA)
     stored_summary = spark.read.parquet(f"{folder}/summary")
     stored_registry = spark.read.parquet(f"{folder}/registry")
     counts = table_counts(stored_facts, stored_summary, stored_registry)
@@ -277,7 +286,7 @@ def load_expenses_job(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or run_folder(spark, "load_expenses")
     result.accepted.write.mode("overwrite").partitionBy("year", "quarter").parquet(f"{out}/expenses")
     result.rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-    return spark.read.parquet(f"{out}/expenses").select(*FACT_COLUMNS)
+    return read_partitioned(spark, f"{out}/expenses", FACT_SCHEMA)
 
 
 def load_summary_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

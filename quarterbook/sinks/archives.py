@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarterbook import storage
 from quarterbook.executors import ship_package
+from quarterbook.sources.archives import qualified
 from quarterbook.sinks.delimited import format_lines
 
 COPY_CHUNK = 1 << 20
@@ -37,11 +38,7 @@ def _write_zip(target: str, member: str, header: str | None, parts: list[str]) -
                             break
                         lines += chunk.count(b"\n")
                         dst.write(chunk)
-    if storage.exists(target):
-        # An earlier attempt of this task already committed the archive; drop only our own copy.
-        storage.delete_file(temporary)
-    else:
-        storage.move(temporary, target)
+    storage.move(temporary, target)
     return lines
 
 
@@ -55,7 +52,7 @@ def zip_single_file(spark: SparkSession, source: str, target: str, member: str)
                 yield pd.DataFrame({"target": [dst], "lines": [n]})
 
     ship_package(spark)
-    job = spark.createDataFrame([(source, target, member)], "source string, target string, member string")
+    job = spark.createDataFrame([(qualified(spark, source), qualified(spark, target), member)], "source string, target string, member string")
     result = job.mapInPandas(run, "target string, lines bigint")
     result.collect()
     return result
@@ -78,6 +75,7 @@ def write_period_archives(
     ship_package(spark)
     year_col, quarter_col = period_cols
     header, line = format_lines(rows)
+    folder = qualified(spark, folder)
     staged = f"{folder}/_staged_text"
     (
         rows.select(F.col(year_col), F.col(quarter_col), line.alias("value"))
@@ -86,7 +84,11 @@ def write_period_archives(
         .option("lineSep", "\n")
         .text(staged)
     )
-    periods = rows.select(year_col, quarter_col).distinct()
+    periods = (
+        spark.read.text(staged)
+        .select(F.col(year_col).cast("smallint").alias(year_col), F.col(quarter_col).cast("smallint").alias(quarter_col))
+        .distinct()
+    )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -95,7 +97,7 @@ def write_period_archives(
                 stem = name_pattern.format(year=year, quarter=quarter)
                 y = "__HIVE_DEFAULT_PARTITION__" if pd.isna(year) else int(year)
                 q = "__HIVE_DEFAULT_PARTITION__" if pd.isna(quarter) else int(quarter)
-                parts = storage.list_files(f"{staged}/{year_col}={y}/{quarter_col}={q}", ".txt")
+                parts = storage.list_files(f"{staged}/{year_col}={y}/{quarter_col}={q}", ".txt", missing_ok=False)
                 n = _write_zip(f"{folder}/{stem}.zip", f"{stem}.csv", header, parts)
                 out.append((year, quarter, f"{stem}.zip", f"{stem}.csv", n))
             yield pd.DataFrame(out, columns=[year_col, quarter_col, "archive_name", "member_name", "data_rows"])

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
-from quarterbook.sinks.files import rename, single_part_file
+from quarterbook.sinks.textfiles import join_text_parts
+from quarterbook.sources.archives import qualified
 
 
 def write_semicolon_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -73,29 +74,18 @@ def write_single_csv(
 ) -> str:
     """Write ``df`` as exactly one delimited file at ``path`` and return that path.
 
-    Rows are rendered to text in parallel and sorted with a range shuffle on
-    ``order_by`` (column names, ascending) behind the header line; only the
-    final write of the single file runs in one task.  Columns in ``hidden``
-    may order the rows but are not written.
+    Rows are rendered, and sorted by ``order_by`` (column names, ascending),
+    in parallel into text parts; one task then only joins the bytes of the
+    parts behind the header line.  An earlier file at ``path`` is replaced.
+    Columns in ``hidden`` may order the rows but are not written.
     """
     header, line = format_lines(df.drop(*(hidden or [])), sep)
     keys = order_by or []
-    types = {f.name: f.dataType for f in df.schema.fields}
-    body = df.select(
-        F.lit(1).alias("__k"), *[F.col(c).alias(f"__o{i}") for i, c in enumerate(keys)], line.alias("value")
-    )
-    head = spark.range(1).select(
-        F.lit(0).alias("__k"),
-        *[F.lit(None).cast(types[c]).alias(f"__o{i}") for i, c in enumerate(keys)],
-        F.lit(header).alias("value"),
-    )
+    body = df.select(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(keys)], line.alias("value"))
     if keys:
-        ordered = head.unionByName(body).orderBy("__k", *[f"__o{i}" for i in range(len(keys))])
-    else:
-        # No order asked for: the header's partition comes first in the union, and
-        # coalescing to one partition keeps partition order without a sort.
-        ordered = head.unionByName(body)
-    staged = f"{path}.parts"
-    ordered.coalesce(1).select("value").write.mode("overwrite").option("lineSep", "\n").text(staged)
-    rename(spark, single_part_file(spark, staged, ".txt"), path)
+        body = body.orderBy(*[f"__o{i}" for i in range(len(keys))])
+    target = qualified(spark, path)
+    staged = f"{target}.parts"
+    body.select("value").write.mode("overwrite").option("lineSep", "\n").text(staged)
+    join_text_parts(spark, header, staged, target)
     return path

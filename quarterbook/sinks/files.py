@@ -42,6 +42,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code on executors can open the path."""
     if path.startswith("file://"):

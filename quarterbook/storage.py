@@ -51,10 +51,13 @@ def exists(path: str) -> bool:
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
-def list_files(folder: str, suffix: str = "") -> list[str]:
-    """Files directly inside ``folder`` whose name ends with ``suffix``, sorted by name."""
+def list_files(folder: str, suffix: str = "", missing_ok: bool = True) -> list[str]:
+    """Files directly inside ``folder`` whose name ends with ``suffix``, sorted by name.
+
+    A missing folder counts as empty, or raises if not ``missing_ok``.
+    """
     fs, p = resolve(folder)
-    infos = fs.get_file_info(pafs.FileSelector(p, allow_not_found=True))
+    infos = fs.get_file_info(pafs.FileSelector(p, allow_not_found=missing_ok))
     prefix = folder[: len(folder) - len(p)] if folder.endswith(p) else ""
     names = sorted(
         i.path for i in infos if i.type == pafs.FileType.File and posixpath.basename(i.path).endswith(suffix)

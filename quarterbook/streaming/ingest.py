@@ -23,8 +23,9 @@ from quarterbook.operators import ledger
 from quarterbook.operators.joins import join_dimension
 from quarterbook.operators.keys import assign_row_ids
 from quarterbook.plans import warehouse
-from quarterbook.sinks.files import list_dirs
+from quarterbook.sinks.files import is_file, list_dirs
 from quarterbook.sinks.tables import EXPENSE_ROW_SCHEMA, FACT_SCHEMA
+from quarterbook.tables import EXPENSE_EXPORTS, LEDGER_LINES, run_folder
 
 LEDGER_SCHEMA = schema("line_id bigint, archive string, member string, line_no int, line string")
 EXPORT_SCHEMA = schema(
@@ -166,6 +167,9 @@ def file_stream(
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Stream a Parquet table, stored as one file or as a folder of part files."""
+    if is_file(spark, folder):  # a stream's path must be a folder
+        folder, glob = folder.rsplit("/", 1)
     reader = spark.readStream.schema(schema).format("parquet")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -192,13 +196,9 @@ def stream_expense_load(
 
 def stream_ledger_ingest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the ledger lines stored under ``root`` into the expense table."""
-    from quarterbook.tables import run_folder
-
-    return stream_ledger_ingest(spark, root, out or run_folder(spark, "stream_ledger"), glob="ledger_lines.parquet")
+    return stream_ledger_ingest(spark, f"{root}/{LEDGER_LINES}.parquet", out or run_folder(spark, "stream_ledger"))
 
 
 def stream_expense_load_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the expense export rows stored under ``root`` into the fact table."""
-    from quarterbook.tables import run_folder
-
-    return stream_expense_load(spark, root, out or run_folder(spark, "stream_expenses"), glob="expense_exports.parquet")
+    return stream_expense_load(spark, f"{root}/{EXPENSE_EXPORTS}.parquet", out or run_folder(spark, "stream_expenses"))

@@ -163,8 +163,13 @@ def test_union_periods_counts(spark):
         e[1] += 1
         if op is not None:
             e[2].add(op)
-    rows = consolidate(spark.createDataFrame(lines, LINE_SCHEMA)).rows
-    got = {(r.year, r.quarter): (r.members, r.rows, r.distinct_operators) for r in union_periods(rows).collect()}
+    table = spark.createDataFrame(lines, LINE_SCHEMA)
+    catalog = ledger.member_catalog_from_headers(table)
+    for row in catalog.filter("accepted").collect():  # members with a header alone count too
+        expected.setdefault((row.year, row.quarter), [set(), 0, set()])[0].add((row.archive, row.member))
+    rows = consolidate(table).rows
+    found = union_periods(rows, catalog).collect()
+    got = {(r.year, r.quarter): (r.members, r.rows, r.distinct_operators) for r in found}
     assert got == {k: (len(v[0]), v[1], len(v[2])) for k, v in expected.items()}
 
 
