@@ -40,17 +40,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def label_model(votes: np.ndarray, first: np.ndarray, rounds: int = 50) -> np.ndarray:
+def label_model(votes: np.ndarray, first: np.ndarray, share: float, trust: float = 3, rounds: int = 50) -> np.ndarray:
     """Posterior probability of the positive class for each row of ``votes`` (0 or 1 per voter).
 
     Expectation-maximisation over each voter's firing rate in both classes,
-    started from the guess ``first``.  A silent voter abstains and says nothing
+    started from the guess ``first``.  ``share`` is the positive class's share
+    of all texts, whatever that of the rows given.  A silent voter abstains and says nothing
     of the class.  Voters that still correlate within a class share their
     evidence: each one's weight is divided by the sum of its squared
-    correlations.
+    correlations, and none counts against the class it was chosen for.
+    ``first`` itself keeps one vote of log-odds ``trust``, so that the classes
+    stay what it says they are.
     """
     posterior = np.clip(first.astype(float), 0.02, 0.98)
-    n, prior = len(votes), np.log(posterior.mean() / (1 - posterior.mean()))
+    n, prior = len(votes), np.log(share / (1 - share))
     for _ in range(rounds):
         rate = []
         for own in (posterior, 1 - posterior):
@@ -59,8 +62,8 @@ def label_model(votes: np.ndarray, first: np.ndarray, rounds: int = 50) -> np.nd
         spread = np.sqrt((left**2).mean(axis=0)) + 1e-9
         together = ((left.T @ left) / n / spread / spread[:, None]) ** 2
         weight = 1 / np.maximum(together.sum(axis=0), 1)
-        fires = np.log(rate[0] / rate[1]) * weight
-        updated = _sigmoid(votes @ fires + prior)
+        fires = np.maximum(np.log(rate[0] / rate[1]), 0) * weight
+        updated = _sigmoid(votes @ fires + prior + trust * (2 * first - 1))
         if np.abs(updated - posterior).max() < 1e-4:
             return updated
         posterior = updated
@@ -75,9 +78,10 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, texts: list[str], toxic: list[int], voters: int = 200, features: int = 2000, least_favour: float = 10
+        cls, texts: list[str], toxic: list[int], share: float, voters: int = 200, features: int = 2000, least_favour: float = 10
     ) -> ToxicityModel:
-        """``toxic`` serves to choose the voters and to start the label model.
+        """``toxic`` serves to choose the voters and to weigh in on the label model.
+        ``share`` is the toxic share of the texts from which these were drawn.
 
         Both voters and classifier features are words whose link with a class
         is too strong for chance: a G-statistic of ``least_favour`` or more.
@@ -107,7 +111,7 @@ class ToxicityModel:
         present = np.zeros((len(texts), len(names)), np.float32)
         for row, text in zip(present, texts):
             row[[names[f] for f in text_features(text) & names.keys()]] = 1
-        target = label_model(present[:, [names[f] for f in chosen]].astype(float), labels)
+        target = label_model(present[:, [names[f] for f in chosen]].astype(float), labels, share)
         target = target.astype(np.float32)
         weights, bias = np.zeros(len(names), np.float32), 0.0
         square, square_bias = np.full(len(names), 1e-8, np.float32), 1e-8
@@ -127,12 +131,14 @@ class ToxicityModel:
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, rows_per_class: int = 2000) -> ToxicityModel:
     """Fit on up to ``rows_per_class`` labelled texts of each class, those with the smallest hash of their id."""
     ready = labels.filter(F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    toxic_rows, rows = ready.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
+    share = min(max(toxic_rows / max(rows, 1), 0.01), 0.99)
     order = F.xxhash64("doc_id")
     chosen = [ready.filter(F.col("toxic") == k).orderBy(order, "doc_id").limit(rows_per_class) for k in (0, 1)]
     sample = F.broadcast(chosen[0].union(chosen[1]))
     rows = documents.select("doc_id", "text").join(sample, "doc_id").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"] or "", r["toxic"]))
-    return ToxicityModel.fit([r["text"] or "" for r in rows], [r["toxic"] for r in rows])
+    return ToxicityModel.fit([r["text"] or "" for r in rows], [r["toxic"] for r in rows], share)
 
 
 def toxicity_column(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
