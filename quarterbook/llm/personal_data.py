@@ -157,7 +157,7 @@ def fit_tagger(texts: list[str], most_windows: int = 6000) -> SequenceTagger | N
 def _likely(text: str, kind: int) -> bool:
     """Whether a span found by the model has what any writing of its kind needs."""
     digits = len(_NOT_DIGIT.sub("", text))
-    return ("@" in text and len(text) >= 6, 4 <= digits <= 12, 12 <= digits <= 19, 7 <= digits <= 15)[kind]
+    return ("@" in text and len(text) >= 6, 4 <= digits <= 12 and text.count(".") == 3, 12 <= digits <= 19, 7 <= digits <= 15)[kind]
 
 
 def model_spans(texts: list[str], model: SequenceTagger, batch: int = 4096) -> list[list[Span]]:
