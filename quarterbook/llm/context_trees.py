@@ -279,7 +279,7 @@ def score_documents(documents: DataFrame, block_words: int = 300_000) -> DataFra
     words = stored(own_words.groupBy("word").agg(F.sum("times").alias("times")), "corpus-words")
     total, distinct = words.filter("times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     floor = math.log10(total + distinct + 1)
-    dealt, steps = _byte_scores(words, block_words)
+    dealt, steps = _byte_scores(words, block_words // 3)
 
     def spell(group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         if group.empty:
