@@ -2,12 +2,13 @@
 
 A text is coded word by word, each word byte by byte and each byte as eight
 binary decisions.  The context of a decision is the byte's earlier bits and up
-to ``DEPTH`` bytes before it, back to the start of the word.  Every context
-depth has its own Krichevsky-Trofimov estimate; the tree of contexts weighs
+to ``DEPTH`` bytes before it, back to the start of the word; last comes the text's
+language, which the letters of the whole text tell and which is sent ahead of
+the words.  Every context depth has its own Krichevsky-Trofimov estimate; the tree of contexts weighs
 them by how well each depth explains the training texts.  A context that
 training never met has nothing to say, and the mix ends above it.
 
-Equal words cost the same everywhere.  Texts are therefore read once, block by
+Equal words cost the same in all texts of a language.  Texts are therefore read once, block by
 block, into the distinct words of each block and their counts per text; words
 are counted and scored once for the whole corpus, and joined back to the
 blocks that need them.
@@ -15,6 +16,7 @@ blocks that need them.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -28,9 +30,11 @@ from quarterbook.llm.shared import DOCUMENTS, id_remainder, map_batches, stored
 from quarterbook.tables import read_table
 
 DEPTH = 5
+_LEVELS = DEPTH + 1  # the language comes after the bytes
 _START, _WORD_END, _TEXT_END = 0x0A, 0x20, 0x0D  # no word holds white space
 END = bytes([_TEXT_END])
 _LOG2 = math.log(2)
+_PLAIN = "substring(word, 2)"  # a word without its language
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -49,17 +53,19 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 def steps_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For every byte coded: context bytes and byte as one long, and the number of its word.
 
-    The lowest byte is the coded one, the next the one before it, and so on; a
-    word's context is padded with start marks.
+    A word's first byte is the number of its language.  The lowest byte of a
+    long is the coded one, the next the one before it, and so on, padded with
+    start marks; the language is the highest.
     """
     pad = bytes([_START]) * DEPTH
-    coded = [pad + w if w == END else pad + w + bytes([_WORD_END]) for w in words]
+    coded = [pad + w[1:] if w[1:] == END else pad + w[1:] + bytes([_WORD_END]) for w in words]
     buffer = np.frombuffer(b"".join(coded), np.uint8).astype(np.int64)
     lengths = np.fromiter(map(len, coded), np.int64, len(coded))
     owner = np.repeat(np.arange(len(coded)), lengths)
     place = np.arange(len(buffer)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     at = np.flatnonzero(place >= DEPTH)
-    keys = np.zeros(len(at), np.int64)
+    languages = np.fromiter((w[0] for w in words), np.int64, len(words))
+    keys = languages[owner[at]] << (8 * _LEVELS)
     for back in range(DEPTH + 1):
         keys |= buffer[at - back] << (8 * back)
     return keys, owner[at]
@@ -98,13 +104,13 @@ def deep_estimates(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, pd
     """
     context, node, bit = _decisions(keys)
     counts = np.repeat(counts, 8).astype(float)
-    levels = {d: _Level((context & ((1 << 8 * d) - 1)) << 8 | node, bit, counts) for d in range(2, DEPTH + 1)}
+    levels = {d: _Level((context & ((1 << 8 * d) - 1)) << 8 | node, bit, counts) for d in range(2, _LEVELS + 1)}
     chance, below = None, None
     evidence: dict[int, np.ndarray] = {}
     share: dict[int, np.ndarray] = {}
-    for d in range(DEPTH, 1, -1):
+    for d in range(_LEVELS, 1, -1):
         level = levels[d]
-        if d == DEPTH:
+        if d == _LEVELS:
             evidence[d] = log_estimate(*level.count)
         else:
             child = levels[d + 1]
@@ -112,7 +118,7 @@ def deep_estimates(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, pd
             parent[child.of] = level.of
             below = np.bincount(parent, evidence[d + 1], len(level.names))
             evidence[d], share[d] = _weigh(*level.count, below)
-    for d in range(DEPTH, 1, -1):
+    for d in range(_LEVELS, 1, -1):
         level = levels[d]
         seen = level.total[level.of] > 0
         own = (level.count[bit, level.of] + 0.5) / (level.total[level.of] + 1)
@@ -130,6 +136,17 @@ def deep_estimates(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, pd
     return chance.reshape(-1, 8), summary
 
 
+class Letters:
+    """How often each language uses each byte; tells the language that a text's bytes fit best."""
+
+    def __init__(self, counts: dict[str, np.ndarray]):
+        rows = np.stack([counts[x] for x in sorted(counts)] or [np.zeros(256)]) + 1.0
+        self.log = np.log(rows / rows.sum(axis=1, keepdims=True))
+
+    def language(self, text: bytes) -> int:
+        return int((self.log @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)).argmax())
+
+
 class TopLevels:
     """Contexts of one byte and of none: at most 256 x 255 decisions, whatever the corpus."""
 
@@ -159,51 +176,90 @@ class TopLevels:
 
 
 class _Numbered(dict):
-    """Numbers words in the order in which they appear."""
+    """Numbers one language's words, from a counter that all languages of a block share."""
+
+    def __init__(self, counter: itertools.count):
+        self.counter = counter
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
+        self[word] = number = next(self.counter)
         return number
 
 
-def _blocks(texts: DataFrame, most_words: int) -> DataFrame:
+class _Vocabulary:
+    """The distinct words of a block, by language, and how often training texts hold each."""
+
+    def __init__(self, languages: int):
+        counter = itertools.count()
+        self.numbers = [_Numbered(counter) for _ in range(languages)]
+        self.trained = np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return sum(map(len, self.numbers))
+
+    def count(self, found: np.ndarray, times: np.ndarray) -> None:
+        if len(self.trained) < len(self):
+            self.trained = np.pad(self.trained, (0, 2 * len(self) - len(self.trained)))
+        self.trained[found] += times
+
+    def columns(self, block: int) -> dict:
+        """Words with the number of their language in front."""
+        n = len(self)
+        nothing = [None] * n
+        number = np.concatenate([np.fromiter(x.values(), np.int64, len(x)) for x in self.numbers])
+        return {
+            "block": [block] * n, "doc_id": nothing, "held_out": nothing, "words": nothing,
+            "word": [bytes([k]) + w for k, own in enumerate(self.numbers) for w in own],
+            "number": number, "times": np.pad(self.trained, (0, max(n - len(self.trained), 0)))[number],
+        }
+
+
+def count_letters(texts: DataFrame, most_languages: int = 200) -> Letters:
+    """Byte counts of all training texts, by language; beyond ``most_languages`` the rarer ones have no row."""
+
+    def count(batches):
+        counts: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+                own = np.bincount(np.frombuffer(text.encode().lower(), np.uint8), minlength=256)
+                counts[lang] = counts.get(lang, 0) + own
+        if counts:
+            yield {"lang": list(counts), "bytes": [c.tolist() for c in counts.values()]}
+
+    known = texts.filter("not held_out and lang is not null and text is not null").select("lang", "text")
+    counted = map_batches(known, count, "lang string, bytes array<long>")
+    sums = counted.groupBy("lang").agg(*[F.sum(F.col("bytes")[b]).alias(f"b{b}") for b in range(256)])
+    size = sum(F.col(f"b{b}") for b in range(256))
+    rows = sums.orderBy(size.desc(), "lang").limit(most_languages).collect()
+    return Letters({r["lang"]: np.array(r[1:], float) for r in rows})
+
+
+def _blocks(texts: DataFrame, letters: Letters, most_words: int) -> DataFrame:
     """Each text as numbers of its block's distinct words, and those words with their training counts."""
     layout = "block long, doc_id long, held_out boolean, words binary, word binary, number int, times long"
 
     def read(batches):
-        block, numbers, trained = TaskContext.get().partitionId() << 24, _Numbered(), np.zeros(0, np.int64)
-
-        def vocabulary():
-            n = len(numbers)
-            nothing = [None] * n
-            counts = np.pad(trained, (0, n - len(trained)))
-            return {
-                "block": [block] * n, "doc_id": nothing, "held_out": nothing, "words": nothing,
-                "word": list(numbers), "number": np.arange(n), "times": counts,
-            }
-
+        block, known = TaskContext.get().partitionId() << 24, _Vocabulary(len(letters.log))
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("doc_id", "held_out", "text")]
             rows: list[tuple] = []
             for doc_id, held_out, text in zip(*columns):
-                words = (text or "").encode().lower().split()
+                raw = (text or "").encode().lower()
+                words = raw.split()
                 words.append(END)
+                numbers = known.numbers[letters.language(raw)]
                 found, times = np.unique(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)), return_counts=True)
                 if not held_out:
-                    if len(trained) < len(numbers):
-                        trained = np.pad(trained, (0, len(numbers) * 2 - len(trained)))
-                    trained[found] += times
+                    known.count(found, times)
                 rows.append((block, doc_id, held_out, np.stack([found, times.astype(np.int32)]).tobytes()))
-                if len(numbers) > most_words:
+                if len(known) > most_words:
                     yield _texts(rows)
-                    trained = trained[: len(numbers)]
-                    yield vocabulary()
-                    block, numbers, trained, rows = block + 1, _Numbered(), np.zeros(0, np.int64), []
+                    yield known.columns(block)
+                    block, known, rows = block + 1, _Vocabulary(len(letters.log)), []
             if rows:
                 yield _texts(rows)
-        if numbers:
-            trained = trained[: len(numbers)]
-            yield vocabulary()
+        if len(known):
+            yield known.columns(block)
 
     def _texts(rows: list[tuple]) -> dict:
         block, doc_id, held_out, words = zip(*rows)
@@ -217,9 +273,9 @@ def _blocks(texts: DataFrame, most_words: int) -> DataFrame:
 
 
 def _byte_scores(words: DataFrame, chunk_words: int) -> tuple[DataFrame, DataFrame]:
-    """The words dealt into chunks, and for each chunk the log10 probability of every byte step it needs."""
+    """The words dealt into chunks, a word of several languages into one, and for each chunk the log10 probability of every byte step it needs."""
     chunks = -(-words.count() // chunk_words)
-    dealt = words.withColumn("chunk", F.pmod(F.xxhash64("word"), F.lit(max(chunks, 1))).cast("int"))
+    dealt = words.withColumn("chunk", F.pmod(F.xxhash64(F.expr(_PLAIN)), F.lit(max(chunks, 1))).cast("int"))
 
     def needed(group: pd.DataFrame) -> pd.DataFrame:
         keys, owner = steps_of(list(group["word"]))
@@ -267,17 +323,21 @@ def score_documents(documents: DataFrame, block_words: int = 300_000) -> DataFra
     ``n_tokens`` and ``n_known`` (words and the text's end; known: met in
     training), ``train_tokens``, ``base_score`` (smoothed word frequencies),
     ``score`` (log10 probability by the context trees) and ``bits_per_byte``.
+    Languages are learned from the ``lang`` of training texts alone; a scored
+    text's own is told by its letters, and naming it costs the same for each.
     Null texts count as empty: one end.  Repeated rows count each; with no
     training text at all, every bit costs one bit.
     """
     spark = documents.sparkSession
     ship_package(spark)
     held_out = id_remainder("doc_id", 7) == 2
-    texts = documents.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), F.col("text").cast("string"))
-    blocks = stored(_blocks(texts, block_words), "word-blocks")
+    texts = documents.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), F.col("text").cast("string"), "lang")
+    letters = count_letters(texts)
+    naming = math.log10(len(letters.log))
+    blocks = stored(_blocks(texts.drop("lang"), letters, block_words), "word-blocks")
     own_words = blocks.filter("word is not null").select("block", "number", "word", "times")
     words = stored(own_words.groupBy("word").agg(F.sum("times").alias("times")), "corpus-words")
-    total, distinct = words.filter("times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
+    total, distinct = words.filter("times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_distinct(F.expr(_PLAIN))).first()
     floor = math.log10(total + distinct + 1)
     dealt, steps = _byte_scores(words, block_words // 3)
 
@@ -287,9 +347,10 @@ def score_documents(documents: DataFrame, block_words: int = 300_000) -> DataFra
         known = known.sort_values("step")
         keys, owner = steps_of(list(group["word"]))
         scores = known["score"].to_numpy()[np.searchsorted(known["step"].to_numpy(), keys)]
-        n = len(group)
+        n, plain = len(group), pd.factorize(np.array([w[1:] for w in group["word"]], object))[0]
+        times = np.bincount(plain, group["times"]).astype(np.int64)[plain]
         return pd.DataFrame(
-            {"word": group["word"], "times": group["times"], "score": np.bincount(owner, scores, n), "bytes": np.bincount(owner, minlength=n)}
+            {"word": group["word"], "times": times, "score": np.bincount(owner, scores, n), "bytes": np.bincount(owner, minlength=n)}
         )
 
     scored = dealt.groupBy("chunk").cogroup(steps.groupBy("chunk")).applyInPandas(
@@ -304,7 +365,7 @@ def score_documents(documents: DataFrame, block_words: int = 300_000) -> DataFra
         rows = []
         for doc_id, held, packed in zip(texts["doc_id"], texts["held_out"], texts["words"]):
             found, count = np.frombuffer(packed, np.int32).reshape(2, -1).astype(np.int64)
-            points = float(count @ score[found])
+            points = float(count @ score[found]) - naming
             bits = -points / math.log10(2) / int(count @ size[found])
             rows.append((doc_id, held, int(count.sum()), int(count[times[found] > 0].sum()), total, float(count @ base[found]), points, bits))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in layout.split(", ")]).astype({"doc_id": "Int64"})

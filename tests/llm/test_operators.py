@@ -184,12 +184,22 @@ def test_context_trees_give_probabilities_and_counts(spark):
         assert rows[i].base_score == pytest.approx(base) and rows[i].n_known == sum(counts[w] > 0 for w in own)
         assert rows[i].train_tokens == total and rows[i].score < 0
     # All possible bytes after one context have probabilities that add up to one.
-    keys, _ = context_trees.steps_of([b"river", b"stone", b"riven"])
+    keys, _ = context_trees.steps_of([b"\0river", b"\0stone", b"\0riven"])
     deep, summary = context_trees.deep_estimates(np.array([keys[2] >> 8 << 8 | b for b in range(256)]), np.eye(256, dtype=int)[ord("v")] * 9)
     log = context_trees.TopLevels(summary).log10(np.array([keys[2] >> 8 << 8 | b for b in range(256)]), deep)
     assert (10**log).sum() == pytest.approx(1)
 
 
+def test_context_trees_beat_word_frequencies_on_held_out_texts(spark):
+    rng, texts, langs = random.Random(6), [], []
+    for i in range(400):  # made-up languages of random syllables
+        syllables = [["ka", "lo", "mi", "tu", "re", "sa"], ["bro", "sch", "ein", "ung", "ver", "ar"]][i % 2]
+        texts.append(" ".join("".join(rng.choices(syllables, k=rng.randint(1, 5))) for _ in range(50)))
+        langs.append("ab"[i % 2])
+    rows = context_trees.score_documents(documents(spark, texts, langs)).filter("held_out").collect()
+    assert len(rows) > 30 and sum(r.score for r in rows) > sum(r.base_score for r in rows)
+
+
 def test_chat_keeps_only_maximal_conversations(spark):
     turns = [("user", "hello"), ("assistant", "hi <|im_end|>"), ("user", None)]  # made-up chat
     rows = [(c, k, *turns[k]) for c, n in ((1, 1), (2, 3), (3, 2), (4, 3)) for k in range(n)]
