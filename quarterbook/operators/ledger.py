@@ -135,7 +135,7 @@ def member_catalog_from_headers(lines: DataFrame, require_csv_name: bool = True)
 
     Columns: archive, member, year, quarter, delimiter, headers (unquoted header
     fields), names (canonical names), duplicate (two fields share a name),
-    operator_pos, opening_pos, closing_pos, date_pos (1-based, 0 when absent),
+    operator_pos, opening_pos, closing_pos, date_pos, account_pos (1-based, 0 when absent),
     reason (null when accepted) and accepted.
     """
     header_rows = clean_lines(lines.filter(F.col("line_no") == 1).select(*LINE_KEY, "line"))
@@ -163,6 +163,7 @@ def member_catalog_from_headers(lines: DataFrame, require_csv_name: bool = True)
         ("opening_pos", OPENING),
         ("closing_pos", CLOSING),
         ("date_pos", ENTRY_DATE),
+        ("account_pos", ACCOUNT_CODE),
     ):
         cat = cat.withColumn(col_name, F.coalesce(F.array_position("names", role), F.lit(0)).cast("int"))
     reason = (

@@ -113,13 +113,13 @@ def load_expenses(exports: DataFrame, start_row_id: int = 0, number_format: str
     return Load(accepted.select(*FACT_COLUMNS), rejected)
 
 
-def load_summary(exports: DataFrame, start_row_id: int = 0) -> Load:
-    """Typed summary rows; a row whose money text is not a number is rejected."""
+def typed_summary(exports: DataFrame) -> DataFrame:
+    """Every summary row typed, with ``bad`` naming the first figure that is no number; no row ids yet."""
     first_bad = None
     for c in SUMMARY_MONEY_COLUMNS:
         bad = ~br_number_ok(F.col(c))
         first_bad = F.when(bad, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))) if first_bad is None else first_bad.when(bad, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
-    typed = exports.select(
+    return exports.select(
         "line_id",
         strip_space(F.col("razao_social")).alias("legal_name"),
         F.upper(strip_space(F.col("uf"))).alias("state"),
@@ -128,6 +128,11 @@ def load_summary(exports: DataFrame, start_row_id: int = 0) -> Load:
         parse_money_strict(F.col("desvio_padrao_despesas")).alias("quarter_stddev"),
         first_bad.alias("bad"),
     )
+
+
+def load_summary(exports: DataFrame, start_row_id: int = 0) -> Load:
+    """Typed summary rows; a row whose money text is not a number is rejected."""
+    typed = typed_summary(exports)
     accepted = assign_row_ids(typed.filter(F.col("bad").isNull()), "line_id", start_row_id)
     rejected = typed.filter(F.col("bad").isNotNull()).select("line_id", "bad.column_name", "bad.value")
     return Load(accepted.select(*SUMMARY_COLUMNS), rejected)

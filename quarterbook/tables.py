@@ -12,6 +12,7 @@ OPERATOR_REGISTRY = "operator_registry"
 EXPENSE_EXPORTS = "expense_exports"
 SUMMARY_EXPORTS = "summary_exports"
 LISTING_PAGES = "listing_pages"
+PUBLISHED_SUMMARIES = "published_summaries"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
