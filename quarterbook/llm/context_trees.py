@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -208,7 +209,7 @@ class _Vocabulary:
         nothing = [None] * n
         number = np.concatenate([np.fromiter(x.values(), np.int64, len(x)) for x in self.numbers])
         return {
-            "block": [block] * n, "doc_id": nothing, "held_out": nothing, "words": nothing,
+            "block": [block] * n, "doc_id": nothing, "held_out": nothing, "size": nothing, "words": nothing,
             "word": [bytes([k]) + w for k, own in enumerate(self.numbers) for w in own],
             "number": number, "times": np.pad(self.trained, (0, max(n - len(self.trained), 0)))[number],
         }
@@ -234,9 +235,21 @@ def count_letters(texts: DataFrame, most_languages: int = 200) -> Letters:
     return Letters({r["lang"]: np.array(r[1:], float) for r in rows})
 
 
+def pack_counts(found: np.ndarray, times: np.ndarray) -> bytes:
+    """Ascending word numbers and their counts; steps between numbers and equal bytes side by side compress well."""
+    planes = np.stack([np.diff(found, prepend=0), times]).astype("<i4")
+    return zlib.compress(planes.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+    steps, times = np.ascontiguousarray(planes.T).view("<i4").reshape(2, -1).astype(np.int64)
+    return np.cumsum(steps), times
+
+
 def _blocks(texts: DataFrame, letters: Letters, most_words: int) -> DataFrame:
     """Each text as numbers of its block's distinct words, and those words with their training counts."""
-    layout = "block long, doc_id long, held_out boolean, words binary, word binary, number int, times long"
+    layout = "block long, doc_id long, held_out boolean, size long, words binary, word binary, number int, times long"
 
     def read(batches):
         block, known = TaskContext.get().partitionId() << 24, _Vocabulary(len(letters.log))
@@ -251,7 +264,7 @@ def _blocks(texts: DataFrame, letters: Letters, most_words: int) -> DataFrame:
                 found, times = np.unique(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)), return_counts=True)
                 if not held_out:
                     known.count(found, times)
-                rows.append((block, doc_id, held_out, np.stack([found, times.astype(np.int32)]).tobytes()))
+                rows.append((block, doc_id, held_out, len(raw) + 1, pack_counts(found, times)))
                 if len(known) > most_words:
                     yield _texts(rows)
                     yield known.columns(block)
@@ -262,10 +275,10 @@ def _blocks(texts: DataFrame, letters: Letters, most_words: int) -> DataFrame:
             yield known.columns(block)
 
     def _texts(rows: list[tuple]) -> dict:
-        block, doc_id, held_out, words = zip(*rows)
+        block, doc_id, held_out, size, words = zip(*rows)
         nothing = [None] * len(rows)
         return {
-            "block": block, "doc_id": doc_id, "held_out": held_out, "words": words,
+            "block": block, "doc_id": doc_id, "held_out": held_out, "size": size, "words": words,
             "word": nothing, "number": nothing, "times": nothing,
         }
 
@@ -316,13 +329,13 @@ def _byte_scores(words: DataFrame, chunk_words: int) -> tuple[DataFrame, DataFra
     return dealt, steps.select("chunk", "step").join(scored, "step")
 
 
-def score_documents(documents: DataFrame, block_words: int = 300_000) -> DataFrame:
+def score_documents(documents: DataFrame, block_words: int = 500_000, chunk_words: int = 100_000) -> DataFrame:
     """Scores of every row of ``documents``, learned from those outside the held-out seventh.
 
     Returns ``doc_id, held_out`` (CRC-32 of the id, modulo 7, is 2),
     ``n_tokens`` and ``n_known`` (words and the text's end; known: met in
     training), ``train_tokens``, ``base_score`` (smoothed word frequencies),
-    ``score`` (log10 probability by the context trees) and ``bits_per_byte``.
+    ``score`` (log10 probability by the context trees) and ``bits_per_byte`` (of UTF-8, the end included).
     Languages are learned from the ``lang`` of training texts alone; a scored
     text's own is told by its letters, and naming it costs the same for each.
     Null texts count as empty: one end.  Repeated rows count each; with no
@@ -339,34 +352,30 @@ def score_documents(documents: DataFrame, block_words: int = 300_000) -> DataFra
     words = stored(own_words.groupBy("word").agg(F.sum("times").alias("times")), "corpus-words")
     total, distinct = words.filter("times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_distinct(F.expr(_PLAIN))).first()
     floor = math.log10(total + distinct + 1)
-    dealt, steps = _byte_scores(words, block_words // 3)
+    dealt, steps = _byte_scores(words, chunk_words)
 
     def spell(group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         if group.empty:
-            return pd.DataFrame({"word": [], "times": [], "score": [], "bytes": []})
+            return pd.DataFrame({"word": [], "times": [], "score": []})
         known = known.sort_values("step")
         keys, owner = steps_of(list(group["word"]))
         scores = known["score"].to_numpy()[np.searchsorted(known["step"].to_numpy(), keys)]
         n, plain = len(group), pd.factorize(np.array([w[1:] for w in group["word"]], object))[0]
         times = np.bincount(plain, group["times"]).astype(np.int64)[plain]
-        return pd.DataFrame(
-            {"word": group["word"], "times": times, "score": np.bincount(owner, scores, n), "bytes": np.bincount(owner, minlength=n)}
-        )
+        return pd.DataFrame({"word": group["word"], "times": times, "score": np.bincount(owner, scores, n)})
 
-    scored = dealt.groupBy("chunk").cogroup(steps.groupBy("chunk")).applyInPandas(
-        spell, "word binary, times long, score double, bytes long"
-    )
+    scored = dealt.groupBy("chunk").cogroup(steps.groupBy("chunk")).applyInPandas(spell, "word binary, times long, score double")
     pulled = own_words.select("block", "number", "word").join(scored, "word").drop("word")
 
     def add_up(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         known = known.sort_values("number")
-        times, score, size = (known[c].to_numpy() for c in ("times", "score", "bytes"))
+        times, score = known["times"].to_numpy(), known["score"].to_numpy()
         base = np.log10(times + 1.0) - floor
         rows = []
-        for doc_id, held, packed in zip(texts["doc_id"], texts["held_out"], texts["words"]):
-            found, count = np.frombuffer(packed, np.int32).reshape(2, -1).astype(np.int64)
+        for doc_id, held, size, packed in zip(texts["doc_id"], texts["held_out"], texts["size"], texts["words"]):
+            found, count = unpack_counts(packed)
             points = float(count @ score[found]) - naming
-            bits = -points / math.log10(2) / int(count @ size[found])
+            bits = -points / math.log10(2) / size
             rows.append((doc_id, held, int(count.sum()), int(count[times[found] > 0].sum()), total, float(count @ base[found]), points, bits))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in layout.split(", ")]).astype({"doc_id": "Int64"})
 
@@ -375,7 +384,7 @@ def score_documents(documents: DataFrame, block_words: int = 300_000) -> DataFra
         "score double, bits_per_byte double"
     )
     own_texts = blocks.filter("words is not null").select(
-        F.col("block").alias("of_block"), "doc_id", "held_out", "words"
+        F.col("block").alias("of_block"), "doc_id", "held_out", "size", "words"
     )
     return own_texts.groupBy("of_block").cogroup(pulled.groupBy("block")).applyInPandas(add_up, layout)
 
