@@ -1,8 +1,8 @@
 """Links between near-equal embeddings, found with spherical-cap filters.
 
-A random product code spreads filter directions over the sphere: the vector is
-cut into two blocks, and every pair of one codeword from each block's code is a
-direction.  Each vector is list-decoded to the directions it leans towards
+A random product code spreads filter directions over the sphere: the space is
+cut into two random halves, and every pair of one codeword from each half's code
+is a direction.  Each vector is list-decoded to the directions it leans towards
 most.  Vectors that share a filter meet there, and their cosine decides.
 """
 
@@ -23,10 +23,16 @@ from quarterbook.tables import read_table
 
 @functools.lru_cache(maxsize=8)
 def _codes(dimension: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codewords of two random subspaces that are orthogonal to each other and halve the space.
+
+    Subspaces along the axes would leave vectors with an empty half, such as
+    zero-padded ones, with a single codeword to tell them apart.
+    """
     rng = np.random.default_rng(dimension)
+    turned, _ = np.linalg.qr(rng.normal(size=(dimension, dimension)))
     codes = []
-    for size in (dimension - dimension // 2, dimension // 2):
-        code = rng.normal(size=(words, max(size, 1)))
+    for axes in np.array_split(turned, 2, axis=1):
+        code = rng.normal(size=(words, axes.shape[1])) @ axes.T
         codes.append(np.round(code / np.linalg.norm(code, axis=1, keepdims=True) * 1024))
     return codes[0], codes[1]
 
@@ -42,10 +48,10 @@ def cap_filters(unit: np.ndarray, words: int, most: int) -> np.ndarray:
     if dimension == 1:
         whole = np.concatenate([whole, np.zeros((n, 1))], axis=1)
         dimension = 2
-    half, most_each = dimension - dimension // 2, min(most, words)
+    most_each = min(most, words)
     tops, sums = [], []
-    for part, code in zip((whole[:, :half], whole[:, half:]), _codes(dimension, words)):
-        scores = part @ code.T
+    for code in _codes(dimension, words):
+        scores = whole @ code.T
         top = np.argsort(-scores, axis=1, kind="stable")[:, :most_each]
         tops.append(top)
         sums.append(np.take_along_axis(scores, top, axis=1))

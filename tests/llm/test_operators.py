@@ -108,6 +108,17 @@ def test_embedding_links_match_brute_force(spark):
         assert found == {i: (int(near[i].sum()), r, r == i) for i, r in enumerate(roots)} | {i: (0, i, True) for i, _ in odd}
 
 
+def test_embedding_links_of_zero_padded_vectors(spark):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(150, 16))
+    vectors = np.vstack([base, base + rng.normal(0, 0.2, base.shape)])
+    rows = [(i, [float(x) for x in v] + [0.0] * 16) for i, v in enumerate(vectors)]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert near.sum() > 200 and {r.vec_id: r.n_links for r in embedding_links.embedding_links(df).collect()} == dict(enumerate(near))
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 24))
