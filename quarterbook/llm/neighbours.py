@@ -83,9 +83,26 @@ def probed_buckets(unit: np.ndarray, tables: int, probes: int, distance: float)
     return np.concatenate(found, axis=1)
 
 
+def split_places(index: DataFrame, queries: DataFrame, most_rows: int, most_queries: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with the ``part`` of the rows and the ``share`` of the queries that meet in one task.
+
+    The number of parts and shares follows from the rows and queries counted at each ``place``.
+    """
+    held = index.groupBy("place").agg(F.ceil(F.count("*") / most_rows).cast("int").alias("parts"))
+    asked = queries.groupBy("place").agg(F.ceil(F.count("*") / most_queries).cast("int").alias("shares"))
+    sizes = F.broadcast(stored(held.join(asked, "place"), "place-sizes"))
+
+    def dealt(table: DataFrame, own: str, other: str) -> DataFrame:
+        one = F.pmod(F.xxhash64("row"), F.col(f"{own}s")).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
+        return table.join(sizes, "place").withColumn(own, one).withColumn(other, every).drop("parts", "shares", "row")
+
+    return dealt(index, "part", "share"), dealt(queries, "share", "part")
+
+
 def nearest(
     embeddings: DataFrame, is_query: Column, k: int = 5, tables: int = 6, probes: int = 300, distance: float = 1.1,
-    shard_rows: int = 20_000,
+    shard_rows: int = 20_000, shard_queries: int = 5_000,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows found for each query row of ``vec_id, embedding``.
 
@@ -94,42 +111,42 @@ def nearest(
     and vectors are compared only with those of the same length.  ``distance``
     is the Euclidean distance of unit vectors at which neighbours are expected.
 
-    Buckets are dealt to shards of about ``shard_rows`` rows.  Each bucket is
-    spread over several shards by row, so that a crowded bucket is searched by
-    several tasks, and each shard returns only its ``k`` best.
+    Buckets are dealt to places of about ``shard_rows`` rows.  Where a crowded
+    bucket makes a place larger, its rows are split over as many tasks as they
+    need, and so are its queries beyond ``shard_queries``; every part of the
+    queries meets every part of the rows, and each task returns only its ``k`` best.
     """
-    spark, kind, spread = embeddings.sparkSession, vector_type(embeddings, "embedding"), 4
+    spark, kind = embeddings.sparkSession, vector_type(embeddings, "embedding")
     ship_package(spark)
-    rows = stored(
-        embeddings.filter(usable("embedding")).select("vec_id", "embedding", is_query.alias("asked")), "vectors"
-    )
-    shards = max(spread, spread * -(-rows.count() * tables // (spread * shard_rows)))
+    chosen = embeddings.filter(usable("embedding")).select("vec_id", "embedding", is_query.alias("asked"))
+    rows = stored(chosen.withColumn("row", F.monotonically_increasing_id()), "vectors")
+    places = max(4, -(-rows.count() * tables // shard_rows))
 
     def deal(batches, asking):
         for batch in batches:
             blobs = [np.asarray(v, kind).tobytes() for v in batch.column("embedding").to_pylist()]
-            ids = batch.column("vec_id").to_pylist()
+            ids, numbers = batch.column("vec_id").to_pylist(), batch.column("row").to_pylist()
             for size in {len(b) for b in blobs}:
                 own = [i for i, b in enumerate(blobs) if len(b) == size]
                 for at in range(0, len(own), 256):
                     some = own[at : at + 256]
                     unit = rows_of([blobs[i] for i in some], kind)
                     buckets = probed_buckets(unit, tables, probes, distance) if asking else own_buckets(unit, tables)
-                    shard = buckets % 1_000_003 % (shards // spread) * spread
-                    out: dict[str, list] = {"shard": [], "vec_id": [], "vector": [], "buckets": []}
-                    for i, keys, places in zip(some, buckets, shard):
-                        for place in np.unique(places):
-                            copies = range(spread) if asking else [hash(ids[i]) % spread]
-                            for copy in copies:
-                                out["shard"].append(int(place) + copy)
-                                out["vec_id"].append(ids[i])
-                                out["vector"].append(blobs[i])
-                                out["buckets"].append(keys[places == place].tolist())
+                    out: dict[str, list] = {"place": [], "row": [], "vec_id": [], "vector": [], "buckets": []}
+                    for i, keys, at_place in zip(some, buckets, buckets % 1_000_003 % places):
+                        for place in np.unique(at_place):
+                            out["place"].append(int(place))
+                            out["row"].append(numbers[i])
+                            out["vec_id"].append(ids[i])
+                            out["vector"].append(blobs[i])
+                            out["buckets"].append(keys[at_place == place].tolist())
                     yield out
 
-    layout = "shard int, vec_id long, vector binary, buckets array<long>"
-    index = map_batches(rows.select("vec_id", "embedding"), lambda b: deal(b, False), layout)
-    queries = map_batches(rows.filter("asked").select("vec_id", "embedding"), lambda b: deal(b, True), layout)
+    layout = "place int, row long, vec_id long, vector binary, buckets array<long>"
+    vectors = rows.select("row", "vec_id", "embedding")
+    index = map_batches(vectors, lambda b: deal(b, False), layout)
+    queries = stored(map_batches(rows.filter("asked").select(vectors.columns), lambda b: deal(b, True), layout), "probes")
+    index, queries = split_places(index, queries, shard_rows, shard_queries)
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -155,7 +172,7 @@ def nearest(
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     found = (
-        index.groupBy("shard").cogroup(queries.groupBy("shard"))
+        index.groupBy("place", "part", "share").cogroup(queries.groupBy("place", "part", "share"))
         .applyInPandas(search, "query_id long, vec_id long, score double")
         .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     )

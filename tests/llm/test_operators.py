@@ -135,6 +135,24 @@ def test_neighbours_recall(spark):
     assert hits >= 0.9 * 150 and {r.query_id for r in found} == set(range(0, 1500, 50))
 
 
+def test_neighbours_in_a_crowded_bucket(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(900, 24))
+    vectors[::3] = vectors[0] + rng.normal(0, 1e-3, (300, 24))
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, F.col("vec_id") % 30 == 0, shard_rows=50, shard_queries=7).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for q in range(0, 900, 30):
+        scores = unit @ unit[q]
+        scores[q] = -2
+        assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == np.argsort(-scores)[:5].tolist()
+    # However many rows share a place, a task gets a bounded number of them and of the queries.
+    index, queries = neighbours.split_places(*[spark.range(n).selectExpr("0 as place", "id as row") for n in (6000, 900)], 500, 100)
+    for table, most in ((index, 500), (queries, 100)):
+        sizes = [r["count"] for r in table.groupBy("place", "part", "share").count().collect()]
+        assert len(sizes) == 12 * 9 and max(sizes) < 1.5 * most
+
+
 def test_bpe_equals_the_tokenizer_library():
     definition = packing.tokenizer_definition("word_bpe_49k.json")
     from tokenizers import Tokenizer
