@@ -2,16 +2,16 @@
 
 A text is coded word by word, each word byte by byte and each byte as eight
 binary decisions.  The context of a decision is the byte's earlier bits and up
-to ``DEPTH`` bytes before it, back to the start of the word; last comes the text's
+to ``DEPTH`` bytes before it, across the space into the words before; last comes the text's
 language, which the letters of the whole text tell and which is sent ahead of
 the words.  Every context depth has its own Krichevsky-Trofimov estimate; the tree of contexts weighs
 them by how well each depth explains the training texts.  A context that
 training never met has nothing to say, and the mix ends above it.
 
-Equal words cost the same in all texts of a language.  Texts are therefore read once, block by
-block, into the distinct words of each block and their counts per text; words
-are counted and scored once for the whole corpus, and joined back to the
-blocks that need them.
+Equal words after equal bytes cost the same in all texts of a language.  Texts are therefore read
+once, block by block, into the distinct words of each block, each with the ``DEPTH`` bytes before
+it, and their counts per text; these are counted and scored once for the whole
+corpus, and joined back to the blocks that need them.
 """
 
 from __future__ import annotations
@@ -34,8 +34,9 @@ DEPTH = 5
 _LEVELS = DEPTH + 1  # the language comes after the bytes
 _START, _WORD_END, _TEXT_END = 0x0A, 0x20, 0x0D  # no word holds white space
 END = bytes([_TEXT_END])
+START = bytes([_START]) * DEPTH  # what stands before a text's first word
 _LOG2 = math.log(2)
-_PLAIN = "substring(word, 2)"  # a word without its language
+_PLAIN = f"substring(word, {DEPTH + 2})"  # a word without its language and the bytes before it
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -51,15 +52,24 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - math.log(math.pi) - _log_gamma(zeros + ones + 1)
 
 
+def in_context(words: list[bytes]) -> list[bytes]:
+    """Each word of a text behind the ``DEPTH`` bytes before it; one space parts words."""
+    run, at, found = START + b" ".join(words), DEPTH, []
+    for word in words:
+        end = at + len(word)
+        found.append(run[at - DEPTH : end])
+        at = end + 1
+    return found
+
+
 def steps_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For every byte coded: context bytes and byte as one long, and the number of its word.
 
-    A word's first byte is the number of its language.  The lowest byte of a
-    long is the coded one, the next the one before it, and so on, padded with
-    start marks; the language is the highest.
+    A word's first byte is the number of its language, and the ``DEPTH`` bytes
+    before the word follow.  The lowest byte of a long is the coded one, the
+    next the one before it, and so on; the language is the highest.
     """
-    pad = bytes([_START]) * DEPTH
-    coded = [pad + w[1:] if w[1:] == END else pad + w[1:] + bytes([_WORD_END]) for w in words]
+    coded = [w[1:] if w[DEPTH + 1 :] == END else w[1:] + bytes([_WORD_END]) for w in words]
     buffer = np.frombuffer(b"".join(coded), np.uint8).astype(np.int64)
     lengths = np.fromiter(map(len, coded), np.int64, len(coded))
     owner = np.repeat(np.arange(len(coded)), lengths)
@@ -261,7 +271,7 @@ def _blocks(texts: DataFrame, letters: Letters, most_words: int) -> DataFrame:
                 words = raw.split()
                 words.append(END)
                 numbers = known.numbers[letters.language(raw)]
-                found, times = np.unique(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)), return_counts=True)
+                found, times = np.unique(np.fromiter(map(numbers.__getitem__, in_context(words)), np.int32, len(words)), return_counts=True)
                 if not held_out:
                     known.count(found, times)
                 rows.append((block, doc_id, held_out, len(raw) + 1, pack_counts(found, times)))
@@ -286,7 +296,7 @@ def _blocks(texts: DataFrame, letters: Letters, most_words: int) -> DataFrame:
 
 
 def _byte_scores(words: DataFrame, chunk_words: int) -> tuple[DataFrame, DataFrame]:
-    """The words dealt into chunks, a word of several languages into one, and for each chunk the log10 probability of every byte step it needs."""
+    """The words dealt into chunks, a word of several languages or contexts into one, and for each chunk the log10 probability of every byte step it needs."""
     chunks = -(-words.count() // chunk_words)
     dealt = words.withColumn("chunk", F.pmod(F.xxhash64(F.expr(_PLAIN)), F.lit(max(chunks, 1))).cast("int"))
 
@@ -360,7 +370,7 @@ def score_documents(documents: DataFrame, block_words: int = 500_000, chunk_word
         known = known.sort_values("step")
         keys, owner = steps_of(list(group["word"]))
         scores = known["score"].to_numpy()[np.searchsorted(known["step"].to_numpy(), keys)]
-        n, plain = len(group), pd.factorize(np.array([w[1:] for w in group["word"]], object))[0]
+        n, plain = len(group), pd.factorize(np.array([w[DEPTH + 1 :] for w in group["word"]], object))[0]
         times = np.bincount(plain, group["times"]).astype(np.int64)[plain]
         return pd.DataFrame({"word": group["word"], "times": times, "score": np.bincount(owner, scores, n)})
 

@@ -213,7 +213,7 @@ def test_context_trees_give_probabilities_and_counts(spark):
         assert rows[i].base_score == pytest.approx(base) and rows[i].n_known == sum(counts[w] > 0 for w in own)
         assert rows[i].train_tokens == total and rows[i].score < 0
     # All possible bytes after one context have probabilities that add up to one.
-    keys, _ = context_trees.steps_of([b"\0river", b"\0stone", b"\0riven"])
+    keys, _ = context_trees.steps_of([b"\0" + context_trees.START + w for w in (b"river", b"stone", b"riven")])
     deep, summary = context_trees.deep_estimates(np.array([keys[2] >> 8 << 8 | b for b in range(256)]), np.eye(256, dtype=int)[ord("v")] * 9)
     log = context_trees.TopLevels(summary).log10(np.array([keys[2] >> 8 << 8 | b for b in range(256)]), deep)
     assert (10**log).sum() == pytest.approx(1)
@@ -229,6 +229,15 @@ def test_context_trees_beat_word_frequencies_on_held_out_texts(spark):
     assert len(rows) > 30 and sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_context_trees_tell_a_fluent_text_from_shuffled_words(spark):
+    held_out = [i for i in range(300) if zlib.crc32(str(i).encode()) % 7 == 2]
+    texts = [" ".join(WORDS * 3)] * 300
+    for i in held_out[::2]:
+        texts[i] = " ".join(random.Random(i).sample(WORDS * 3, 3 * len(WORDS)))
+    bits = {r.doc_id: r.bits_per_byte for r in context_trees.score_documents(documents(spark, texts)).collect()}
+    assert max(bits[i] for i in held_out[1::2]) < 0.5 * min(bits[i] for i in held_out[::2])
+
+
 def test_chat_keeps_only_maximal_conversations(spark):
     turns = [("user", "hello"), ("assistant", "hi <|im_end|>"), ("user", None)]  # made-up chat
     rows = [(c, k, *turns[k]) for c, n in ((1, 1), (2, 3), (3, 2), (4, 3)) for k in range(n)]
