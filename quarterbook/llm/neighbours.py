@@ -115,6 +115,7 @@ def nearest(
     bucket makes a place larger, its rows are split over as many tasks as they
     need, and so are its queries beyond ``shard_queries``; every part of the
     queries meets every part of the rows, and each task returns only its ``k`` best.
+    Queries whose buckets hold fewer than ``k`` rows are compared with all rows.
     """
     spark, kind = embeddings.sparkSession, vector_type(embeddings, "embedding")
     ship_package(spark)
@@ -146,7 +147,12 @@ def nearest(
     vectors = rows.select("row", "vec_id", "embedding")
     index = map_batches(vectors, lambda b: deal(b, False), layout)
     queries = stored(map_batches(rows.filter("asked").select(vectors.columns), lambda b: deal(b, True), layout), "probes")
-    index, queries = split_places(index, queries, shard_rows, shard_queries)
+
+    def in_one_bucket(batches):
+        for batch in batches:
+            blobs = [np.asarray(v, kind).tobytes() for v in batch.column("embedding").to_pylist()]
+            same = {"place": [0] * len(blobs), "vector": blobs, "buckets": [[0]] * len(blobs)}
+            yield same | {"row": batch.column("row"), "vec_id": batch.column("vec_id")}
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -171,16 +177,26 @@ def nearest(
                 found += [(query, ids[near[i]], score[i]) for i in top]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    found = (
-        index.groupBy("place", "part", "share").cogroup(queries.groupBy("place", "part", "share"))
-        .applyInPandas(search, "query_id long, vec_id long, score double")
-        .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    def ranked(index: DataFrame, queries: DataFrame) -> DataFrame:
+        index, queries = split_places(index, queries, shard_rows, shard_queries)
+        found = (
+            index.groupBy("place", "part", "share").cogroup(queries.groupBy("place", "part", "share"))
+            .applyInPandas(search, "query_id long, vec_id long, score double")
+            .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        )
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (
+            found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score")
+        )
+
+    best = stored(ranked(index, queries), "neighbours")
+    served = best.filter(F.col("rank") == k).select("query_id")
+    short = rows.filter("asked").join(served, F.col("vec_id") == F.col("query_id"), "left_anti").select(vectors.columns)
+    if short.isEmpty():
+        return best
+    again = ranked(map_batches(vectors, in_one_bucket, layout), map_batches(short, in_one_bucket, layout))
+    return best.join(served, "query_id", "left_semi").union(again)
 
 
 def nearest_job(spark: SparkSession, root: str) -> DataFrame:

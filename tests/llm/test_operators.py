@@ -153,6 +153,16 @@ def test_neighbours_in_a_crowded_bucket(spark):
         assert len(sizes) == 12 * 9 and max(sizes) < 1.5 * most
 
 
+def test_neighbours_on_the_far_side(spark):
+    rng = np.random.default_rng(10)
+    one = rng.normal(size=24)
+    vectors = [one, *(rng.normal(0, 0.01, (7, 24)) - one)]
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    for n, wanted in ((8, 5), (3, 2)):
+        found = neighbours.nearest(df.filter(F.col("vec_id") < n), F.lit(True)).collect()
+        assert sorted((r.query_id, r.rank) for r in found) == [(q, k + 1) for q in range(n) for k in range(wanted)]
+
+
 def test_bpe_equals_the_tokenizer_library():
     definition = packing.tokenizer_definition("word_bpe_49k.json")
     from tokenizers import Tokenizer
