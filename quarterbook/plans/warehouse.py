@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.dates import parse_date
@@ -210,17 +210,19 @@ def check_constraints(expenses: DataFrame, registry: DataFrame, summary: DataFra
         F.count_if(~F.coalesce(year.rlike(integer), F.lit(False))).alias("expenses_year_required"),
     )
     code = strip_space(F.col("registro_operadora"))
-    coded = registry.withColumn("__code", code)
-    per_code = Window.partitionBy("__code")
-    registry_counts = (
-        coded.withColumn("__copies", F.when(F.col("__code") != "", F.count("*").over(per_code)))
-        .agg(
-            F.count_if(F.col("__code").isNull() | (F.col("__code") == "")).alias("registry_code_required"),
-            F.count_if(F.col("__copies") > 1).alias("registry_code_unique"),
-            F.count_if(F.length(strip_space(F.col("uf"))) > 2).alias("registry_state_length"),
-            F.count_if(F.length(strip_space(F.col("razao_social"))) > 255).alias("registry_name_length"),
-        )
+    per_code = registry.groupBy(code.alias("code")).agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.length(strip_space(F.col("uf"))) > 2).alias("states"),
+        F.count_if(F.length(strip_space(F.col("razao_social"))) > 255).alias("names"),
     )
+    missing = F.col("code").isNull() | (F.col("code") == "")
+    sums = {
+        "registry_code_required": F.when(missing, F.col("rows")),
+        "registry_code_unique": F.when(~missing & (F.col("rows") > 1), F.col("rows")),
+        "registry_state_length": F.col("states"),
+        "registry_name_length": F.col("names"),
+    }
+    registry_counts = per_code.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in sums.items()])
     summary_counts = summary.agg(
         F.count_if(F.length(strip_space(F.col("razao_social"))) > 255).alias("summary_name_length")
     )

@@ -9,7 +9,7 @@ from quarterbook.operators.keys import assign_row_ids, number_rows
 from quarterbook.operators.quality import within_magnitude
 from quarterbook.plans.ingest import consolidate
 from quarterbook.plans.reports import state_distribution
-from quarterbook.plans.warehouse import load_expenses, load_registry
+from quarterbook.plans.warehouse import check_constraints, load_expenses, load_registry
 
 
 def plan(df):
@@ -85,3 +85,14 @@ def test_data_lines_are_split_by_one_expression_of_each_kind(spark, data_dir):
     for node in data_line_projections:
         assert node.count("regexp_extract_all(") == 1
         assert node.count(" split(") + node.count("(split(") == 1
+
+
+def test_constraint_counts_gather_no_code_in_one_task(spark):
+    codes = [None, None, "", " ", "1", "1", " 1", "2"]
+    registry = spark.createDataFrame([(c, "SPX" if c == "2" else "SP", "x" * 256) for c in codes], "registro_operadora string, uf string, razao_social string")
+    expenses = spark.createDataFrame([], "cnpj string, trimestre string, ano string")
+    for rows, wanted in ((registry, [4, 3, 1, 8]), (registry.limit(0), [0] * 4)):
+        found = check_constraints(expenses, rows, registry.select("razao_social"))
+        counts = {r.constraint_name: r.violations for r in found.collect()}
+        assert [counts[f"registry_{n}"] for n in ("code_required", "code_unique", "state_length", "name_length")] == wanted
+        assert "Window" not in plan(found)
