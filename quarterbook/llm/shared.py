@@ -61,3 +61,9 @@ def unused_name(df: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base += "_"
     return base
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the running job wrote itself and has replaced."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
