@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import base64
 import heapq
+import itertools
+import re
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -27,9 +30,12 @@ _WHITE = r"\t-\r \x85\xa0  -     　"
 SPLIT_PATTERN = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+"
 )
+_RUNS = re.compile(rf"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
 _KEYS_PER_BUCKET = 3
 _TRIES = 1 << 16
+_PLACE_BITS = 36
+_PLACES = (1 << _PLACE_BITS) - 1
 
 
 class PerfectHash:
@@ -43,6 +49,7 @@ class PerfectHash:
     def __init__(self, keys: list[bytes]):
         for seed in range(100):
             if self._place(keys, seed):
+                self.step_list, self.key_list = self.steps.tolist(), self.key_at.tolist()
                 return
         raise ValueError("keys are not distinct")
 
@@ -84,6 +91,14 @@ class PerfectHash:
         self.steps[lone], self.key_at[slots] = -1 - slots, order[ends[lone] - 1]
         return True
 
+    def find_one(self, key: bytes) -> int:
+        """As ``find``, for a single string of a table that isn't empty."""
+        raw = xxhash.xxh3_128_digest(key, self.seed)
+        high, low = int.from_bytes(raw[:8], "little"), int.from_bytes(raw[8:], "little")
+        chosen = self.step_list[high % self.buckets]
+        slot = -1 - chosen if chosen < 0 else ((low >> 32) + chosen * (low & 0xFFFFFFFF | 1)) % self.size
+        return self.key_list[slot]
+
     def find(self, keys: list[bytes]) -> list[int]:
         """For each string the number of the only key that it can equal."""
         if not keys or not self.size:
@@ -93,69 +108,116 @@ class PerfectHash:
         return self.key_at[np.where(chosen < 0, -1 - chosen, (start + chosen * step) % self.size)].tolist()
 
 
+class JoinedRanks(dict):
+    """The rank of neighbours joined, -1 if they don't merge; each is looked up in the vocabulary once."""
+
+    def __init__(self, vocabulary: ByteTokens):
+        super().__init__()
+        self.vocabulary = vocabulary
+
+    def __missing__(self, joined: bytes) -> int:
+        if len(self) > self.vocabulary.remembered:
+            self.clear()
+        words, found = self.vocabulary, -1
+        if len(joined) <= words.longest:
+            key = words.table.find_one(joined)
+            found = words.ids[key] if words.tokens[key] == joined else -1
+        self[joined] = found
+        return found
+
+
 class ByteTokens:
     """Encodes and decodes with a file of token ranks: one base64 token and its rank a line.
 
-    Ranks are the ids.  What the pieces of earlier texts gave is remembered, up
-    to ``remembered`` pieces at a time.
+    Ranks are the ids.  What the runs of earlier texts gave is remembered, up to
+    about ``remembered`` runs at a time.
     """
 
-    def __init__(self, ranks: str, pattern: str = SPLIT_PATTERN, remembered: int = 500_000):
+    def __init__(self, ranks: str, remembered: int = 1_000_000):
         pairs = [line.split() for line in ranks.splitlines() if line.strip()]
         self.tokens = [base64.b64decode(t) for t, _ in pairs]
         self.ids = [int(r) for _, r in pairs]
         self.named = dict(zip(self.ids, self.tokens))
         self.longest = max(map(len, self.tokens), default=0)
         self.table = PerfectHash(self.tokens)
-        self.pattern, self.remembered, self.known = regex.compile(pattern), remembered, {}
-        self.joined: dict[bytes, int] = {}
+        self.pattern, self.remembered, self.known = regex.compile(SPLIT_PATTERN), remembered, {}
+        self.ranks = JoinedRanks(self)
+        self.pairs = np.array(self.lookup([bytes(p) for p in itertools.product(range(256), repeat=2)]))
 
     def lookup(self, pieces: list[bytes]) -> list[int]:
         """The id of each piece that is a token as it stands, -1 for the others."""
         tokens, ids = self.tokens, self.ids
         return [ids[k] if k >= 0 and tokens[k] == p else -1 for p, k in zip(pieces, self.table.find(pieces))]
 
-    def rank(self, joined: bytes) -> int:
-        """The rank of two neighbours joined, -1 if they don't merge."""
-        found = self.joined.get(joined)
-        if found is None:
-            if len(self.joined) > self.remembered:
-                self.joined.clear()
-            found = self.joined[joined] = self.lookup([joined])[0] if len(joined) <= self.longest else -1
-        return found
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of a piece that is no token: the leftmost pair of the lowest rank merges until none can."""
-        length, rank, push = len(piece), self.rank, heapq.heappush
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids, as bytes, of non-empty pieces that are no tokens themselves."""
+        if not pieces:
+            return []
+        joined = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64)
+        ends = np.cumsum(list(map(len, pieces)))
+        starts = ends - list(map(len, pieces))
+        place = np.arange(len(joined)) - np.repeat(starts, ends - starts)
+        following = self.pairs[joined << 8 | np.append(joined[1:], 0)]
+        following[ends - 1] = -1
+        entries = np.where(following < 0, -1, following << _PLACE_BITS | place).tolist()
+        return [self._merge(p, entries[a:b]) for p, a, b in zip(pieces, starts.tolist(), ends.tolist())]
+
+    def _merge(self, piece: bytes, entry: list[int]) -> bytes:
+        """Merge the leftmost pair of the lowest rank until none can.
+
+        A heap entry is a pair's rank followed by its place; ``entry`` holds the
+        one in force at each place, and -1 where no pair starts.
+        """
+        length, ranks, push, pop = len(piece), self.ranks, heapq.heappush, heapq.heappop
         end, before = list(range(1, length + 1)), list(range(-1, length - 1))
-        heap = [(r, i, i + 2) for i in range(length - 1) if (r := rank(piece[i : i + 2])) >= 0]
+        heap = [e for e in entry if e >= 0]
         heapq.heapify(heap)
         while heap:
-            _, at, stop = heapq.heappop(heap)
-            middle = end[at]
-            # A pair is out of date once either side has merged with another neighbour.
-            if not middle or middle >= length or end[middle] != stop:
+            lowest = pop(heap)
+            at = lowest & _PLACES
+            if entry[at] != lowest:
                 continue
-            end[at], end[middle] = stop, 0
-            if at and (r := rank(piece[before[at] : stop])) >= 0:
-                push(heap, (r, before[at], stop))
+            middle = end[at]
+            end[at] = stop = end[middle]
+            entry[at] = entry[middle] = -1
             if stop < length:
                 before[stop] = at
-                if (r := rank(piece[at : end[stop]])) >= 0:
-                    push(heap, (r, at, end[stop]))
-        return [rank(piece[i : end[i]]) for i in range(length) if end[i]]
+                rank = ranks[piece[at : end[stop]]]
+                if rank >= 0:
+                    entry[at] = new = rank << _PLACE_BITS | at
+                    push(heap, new)
+            if at:
+                left = before[at]
+                rank = ranks[piece[left:stop]]
+                if rank >= 0:
+                    entry[left] = new = rank << _PLACE_BITS | left
+                    push(heap, new)
+                else:
+                    entry[left] = -1
+        found, at = array("I"), 0
+        while at < length:
+            found.append(ranks[piece[at : end[at]]])
+            at = end[at]
+        return found.tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [self.pattern.findall(t) for t in texts]
+        """The ids of each text as little-endian unsigned 32-bit integers.
+
+        Every run of other characters starts a new piece at the white space
+        before it, so runs are split into pieces and encoded once each.
+        """
+        split = [_RUNS.findall(t) for t in texts]
         if len(self.known) > self.remembered:
             self.known = {}
         known = self.known
-        new = list({p for pieces in split for p in pieces if p not in known})
-        raw = [p.encode() for p in new]
-        for text, piece, whole in zip(new, raw, self.lookup(raw)):
-            known[text] = np.array([whole] if whole >= 0 else self.merge(piece), "<u4").tobytes()
-        return [b"".join([known[p] for p in pieces]) for pieces in split]
+        new = list({r for runs in split for r in runs if r not in known})
+        pieces = [[p.encode() for p in self.pattern.findall(r)] for r in new]
+        distinct = list({p for own in pieces for p in own})
+        found = {p: i.to_bytes(4, "little") for p, i in zip(distinct, self.lookup(distinct)) if i >= 0}
+        missed = [p for p in distinct if p not in found]
+        found.update(zip(missed, self.merge(missed)))
+        known.update((r, found[own[0]] if len(own) == 1 else b"".join([found[p] for p in own])) for r, own in zip(new, pieces))
+        return [b"".join([known[r] for r in runs]) for runs in split]
 
     def decode(self, ids: bytes) -> bytes:
         named = self.named

@@ -40,7 +40,7 @@ def test_perfect_hash_gives_each_key_its_own_slot():
     for size in (0, 1, 2, 5, 999, 5_000):
         keys = list({rng.randbytes(rng.randrange(1, 9)) for _ in range(size)})
         table = byte_tokens.PerfectHash(keys)
-        assert table.find(keys) == list(range(len(keys)))
+        assert table.find(keys) == list(range(len(keys))) == [table.find_one(k) for k in keys]
         assert sorted(table.key_at.tolist()) == list(range(len(keys)))
         assert all(0 <= k < len(keys) for k in table.find([b"other", b""])) or not keys
 
