@@ -130,17 +130,23 @@ def choose_delimiter(header: Column) -> Column:
     return expr
 
 
-def member_catalog_from_headers(lines: DataFrame, require_csv_name: bool = True) -> DataFrame:
+def member_catalog_from_headers(
+    lines: DataFrame, require_csv_name: bool = True, file_name: Column | None = None
+) -> DataFrame:
     """One row per member that has a line 1, describing its layout and acceptance.
 
+    ``file_name`` tells the name that shows a member's kind and period, by
+    default its own.
+
     Columns: archive, member, year, quarter, delimiter, headers (unquoted header
     fields), names (canonical names), duplicate (two fields share a name),
     operator_pos, opening_pos, closing_pos, date_pos, account_pos (1-based, 0 when absent),
     reason (null when accepted) and accepted.
     """
     header_rows = clean_lines(lines.filter(F.col("line_no") == 1).select(*LINE_KEY, "line"))
-    is_csv = F.lower(F.col("member")).endswith(".csv") if require_csv_name else F.lit(True)
-    period = parse_period(base_name(F.col("member")))
+    named = F.col("member") if file_name is None else file_name
+    is_csv = F.lower(named).endswith(".csv") if require_csv_name else F.lit(True)
+    period = parse_period(base_name(named))
     cat = header_rows.select(
         *MEMBER_KEY,
         period["year"].alias("year"),

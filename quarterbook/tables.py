@@ -13,6 +13,7 @@ EXPENSE_EXPORTS = "expense_exports"
 SUMMARY_EXPORTS = "summary_exports"
 LISTING_PAGES = "listing_pages"
 PUBLISHED_SUMMARIES = "published_summaries"
+LANDING_FILES = "landing_files"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
