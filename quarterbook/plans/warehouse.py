@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.dates import parse_date
@@ -83,12 +83,21 @@ def expense_reject_reason(exports: DataFrame):
 AMOUNT_READERS = {"br": parse_decimal_br, "plain": lambda text: F.coalesce(parse_decimal_comma(text), F.lit(0).cast(MONEY))}
 
 
-def typed_expenses(exports: DataFrame, number_format: str = "br") -> DataFrame:
+def read_amount(text: Column, number_format: str | Column) -> Column:
+    """Money text in one of ``AMOUNT_READERS``' formats, which a column may tell for each row."""
+    if isinstance(number_format, str):
+        return AMOUNT_READERS[number_format](text)
+    known = [F.when(number_format == name, read(text)) for name, read in AMOUNT_READERS.items()]
+    return F.coalesce(*known, F.raise_error(F.concat(F.lit("unknown number format: "), number_format)).cast(MONEY))
+
+
+def typed_expenses(exports: DataFrame, number_format: str | Column = "br", extra: tuple[str, ...] = ()) -> DataFrame:
     """Every export row typed, with ``reason`` (null when the row is accepted); no row ids yet.
 
     ``number_format`` tells how amounts are written: ``br`` drops every dot as a
     thousands mark, ``plain`` takes a dot or comma as the decimal mark, as in
-    the files that this package writes.
+    the files that this package writes.  It may be a column of ``exports``.
+    Columns named in ``extra`` are kept as they are.
     """
     return exports.select(
         "line_id",
@@ -96,12 +105,13 @@ def typed_expenses(exports: DataFrame, number_format: str = "br") -> DataFrame:
         strip_space(F.col("razao_social")).alias("legal_name"),
         coerce_smallint(F.col("trimestre")).alias("quarter"),
         coerce_smallint(F.col("ano")).alias("year"),
-        AMOUNT_READERS[number_format](F.col("valor_despesas")).alias("amount"),
+        read_amount(F.col("valor_despesas"), number_format).alias("amount"),
         parse_bool(F.col("suspeito")).alias("suspicious"),
         expense_reject_reason(exports).alias("reason"),
         "cnpj",
         "trimestre",
         "ano",
+        *extra,
     )
 
 
