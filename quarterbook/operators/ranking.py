@@ -8,18 +8,33 @@ from pyspark.sql import functions as F
 from quarterbook.operators.keys import number_rows
 
 
+def _ends(carried: list[str], first: dict[str, str], last: dict[str, str], order: Column) -> list[Column]:
+    """The carried columns of the rows with the least and the greatest ``order``."""
+    return [F.min_by(first[c], order).alias(f"first_{c}") for c in carried] + [
+        F.max_by(last[c], order).alias(f"last_{c}") for c in carried
+    ]
+
+
 def endpoints(rows: DataFrame, key: str = "operator_id", order: tuple[str, ...] = ("year", "quarter", "row_id"), carry: tuple[str, ...] = ("row_id", "year", "quarter", "amount")) -> DataFrame:
     """Per key, the first and last row by ``order`` as structs ``first`` and ``last``.
 
-    One aggregation with partial aggregation on the map side; no window and no
-    self-join, so a key holding many rows never sits in one task.
+    ``order`` is the period (``year, quarter``), followed by a column that tells
+    rows of one period apart if there may be several.  Two aggregations find the
+    ends, first of every period and then of every key.  Each compares one number
+    and keeps numbers only, so Spark updates its buffers in place in a hash
+    table: rows are neither sorted nor, beyond one per period and task, shuffled.
     """
-    ordering = F.struct(*[F.col(c) for c in order])
-    payload = F.struct(*[F.col(c) for c in carry])
-    return rows.groupBy(key).agg(
-        F.min_by(payload, ordering).alias("first"),
-        F.max_by(payload, ordering).alias("last"),
-    )
+    own = [c for c in carry if c not in ("year", "quarter")]
+    if len(order) > 2:
+        plain = {c: c for c in own}
+        rows = rows.groupBy(key, "year", "quarter").agg(*_ends(own, plain, plain, F.col(order[2])))
+        first, last = {c: f"first_{c}" for c in own}, {c: f"last_{c}" for c in own}
+    else:
+        first = last = {c: c for c in own}
+    periods = {"year": "year", "quarter": "quarter"}
+    period = F.col("year").cast("int") * 10 + F.col("quarter")
+    found = rows.groupBy(key).agg(*_ends(list(carry), periods | first, periods | last, period))
+    return found.select(key, *[F.struct(*[F.col(f"{end}_{c}").alias(c) for c in carry]).alias(end) for end in ("first", "last")])
 
 
 def pair_endpoints(rows: DataFrame, key: str = "operator_id") -> DataFrame:

@@ -19,7 +19,7 @@ from quarterbook.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from quarterbook.operators.quality import validate_rows
 from quarterbook.sinks import delimited as delimited_sink
 from quarterbook.sinks.archives import zip_single_file
-from quarterbook.tables import LEDGER_LINES, read_table, run_folder
+from quarterbook.tables import LEDGER_LINES, read_table, run_folder, stored_rows
 
 
 class Consolidation(NamedTuple):
@@ -114,8 +114,8 @@ def union_periods(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     joined = members.join(operators, ["year", "quarter"], "left")
     return joined.select(
-        "year",
-        "quarter",
+        F.col("year").cast("smallint"),
+        F.col("quarter").cast("smallint"),
         "members",
         "rows",
         F.coalesce(F.col("distinct_operators"), F.lit(0)).cast("bigint").alias("distinct_operators"),
@@ -163,15 +163,16 @@ def latest_quarter_rows(lines: DataFrame, n: int = 3) -> Consolidation:
 
 
 def consolidate_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Consolidate ``ledger_lines`` under ``root``; write the rows as ``;`` CSV and the rejects.
+    """Consolidate ``ledger_lines`` under ``root``; store the rows, write them as ``;`` CSV and list the rejects.
 
-    Returns the consolidated rows.
+    Returns the stored rows, so the ledger is parsed once.
     """
     result = consolidate(read_table(spark, root, LEDGER_LINES))
     out = out or run_folder(spark, "consolidate")
     result.rejected.write.mode("overwrite").parquet(f"{out}/rejected_members")
-    delimited_sink.write_semicolon_csv(result.rows, f"{out}/consolidated")
-    return result.rows
+    rows = stored_rows(result.rows, f"{out}/rows")
+    delimited_sink.write_semicolon_csv(rows, f"{out}/consolidated")
+    return rows
 
 
 def validate_rows_job(spark: SparkSession, root: str) -> DataFrame:
@@ -210,6 +211,7 @@ def ingest_latest_quarters_job(spark: SparkSession, root: str, out: str | None =
     result = latest_quarter_rows(read_table(spark, root, LEDGER_LINES), n)
     out = out or run_folder(spark, "ingest")
     result.rejected.write.mode("overwrite").parquet(f"{out}/rejected_members")
-    csv_file = delimited_sink.write_single_csv(spark, result.rows, f"{out}/consolidado_despesas.csv")
+    rows = stored_rows(result.rows, f"{out}/rows")
+    csv_file = delimited_sink.write_single_csv(spark, rows, f"{out}/consolidado_despesas.csv")
     zip_single_file(spark, csv_file, f"{out}/consolidado_despesas.zip", "consolidado_despesas.csv")
-    return result.rows
+    return rows

@@ -22,7 +22,7 @@ from quarterbook.plans.ingest import consolidate
 from quarterbook.sinks import delimited as delimited_sink
 from quarterbook.sinks.archives import zip_single_file
 from quarterbook.sources.text import read_lines
-from quarterbook.tables import EXPENSE_EXPORTS, LEDGER_LINES, OPERATOR_REGISTRY, read_table, run_folder
+from quarterbook.tables import EXPENSE_EXPORTS, LEDGER_LINES, OPERATOR_REGISTRY, read_table, run_folder, stored_rows
 
 ENRICHED_COLUMNS = [
     "archive",
@@ -166,8 +166,10 @@ def _enriched(spark: SparkSession, root: str, first_match: bool = False) -> Data
 
 
 def enrich_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    enriched = _enriched(spark, root)
-    delimited_sink.write_semicolon_csv(enriched, f"{out or run_folder(spark, 'enrich')}/enriched")
+    """Enriched rows, stored once; the CSV is written from the stored rows."""
+    out = out or run_folder(spark, "enrich")
+    enriched = stored_rows(_enriched(spark, root), f"{out}/rows")
+    delimited_sink.write_semicolon_csv(enriched, f"{out}/enriched")
     return enriched
 
 
@@ -199,27 +201,23 @@ def period_stats_job(spark: SparkSession, root: str) -> DataFrame:
 
 def summarize_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Summary rows; replaces the stored summary table, writes its CSV and zips it."""
-    return _summarize_stored(spark, _enriched(spark, root), out or run_folder(spark, "summarize"))
+    return store_summary(spark, _enriched(spark, root), out or run_folder(spark, "summarize"))
 
 
 def refine_expenses_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Refine stage end to end; every intermediate is written and a failing step fails the run."""
     out = out or run_folder(spark, "refine")
     rows = consolidate(read_table(spark, root, LEDGER_LINES)).rows
-    validated = validate_rows(rows)
+    validated = stored_rows(validate_rows(rows), f"{out}/validated_table")
     delimited_sink.write_semicolon_csv(validated, f"{out}/validated")
-    stored_rows = spark.read.parquet(_store(validated, f"{out}/validated_table"))
-    enriched = enrich(stored_rows.select(*EXPENSE_COLUMNS), read_table(spark, root, OPERATOR_REGISTRY))
+    registry = read_table(spark, root, OPERATOR_REGISTRY)
+    enriched = stored_rows(enrich(validated.select(*EXPENSE_COLUMNS), registry), f"{out}/enriched_table")
     delimited_sink.write_semicolon_csv(enriched, f"{out}/enriched")
-    return _summarize_stored(spark, enriched, out)
-
-
-def _store(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
-    return path
+    return store_summary(spark, enriched, out)
 
 
-def _summarize_stored(spark: SparkSession, enriched: DataFrame, out: str) -> DataFrame:
+def store_summary(spark: SparkSession, enriched: DataFrame, out: str) -> DataFrame:
+    """Summarise enriched rows into ``out/summary``, deliver them as a zipped CSV and return the stored table."""
     summary = summarize(enriched)
     summary.write.mode("overwrite").parquet(f"{out}/summary")
     stored = spark.read.parquet(f"{out}/summary")

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.operators import ledger
+from quarterbook.operators.joins import join_dimension
 from quarterbook.operators.keys import number_rows
 from quarterbook.plans import warehouse
 from quarterbook.plans.ingest import consolidate
 from quarterbook.plans.layouts import filter_files_by_keywords
 from quarterbook.sinks import tables
 from quarterbook.sinks.archives import write_period_archives
-from quarterbook.sinks.files import list_dirs
+from quarterbook.sinks.files import exists, list_dirs, rename
 from quarterbook.tables import EXPENSE_EXPORTS, LEDGER_LINES, read_table, run_folder
 
 CANONICAL_COLUMNS = [
@@ -143,6 +144,32 @@ class StopRequested(RuntimeError):
     """Raised when a resumable run is told to stop after a number of batches."""
 
 
+def stage_new_members(spark: SparkSession, lines: DataFrame, folder: str, members_per_batch: int) -> None:
+    """Copy the lines of members not staged yet to ``folder/staged``, dealt into batches.
+
+    Header lines tell which members are new; only if some are, their lines are
+    read, once.  The copy appears in one step by renaming its folder.
+    """
+    members = ledger.member_catalog_from_headers(lines).select(*ledger.MEMBER_KEY)
+    earlier = list_dirs(spark, f"{folder}/staged")
+    if earlier:
+        known = spark.read.parquet(*[f"{d}/members" for d in earlier]).select(*ledger.MEMBER_KEY)
+        members = members.join(known, ledger.MEMBER_KEY, "left_anti")
+        if members.isEmpty():
+            return
+    temporary = f"{folder}/_tmp-{uuid.uuid4().hex}"
+    # Members are numbered in (archive, member) order on the executors.
+    numbered = number_rows(members, ["archive", "member"], out="position").select(
+        *ledger.MEMBER_KEY, F.floor((F.col("position") - 1) / members_per_batch).cast("int").alias("batch")
+    )
+    numbered.write.parquet(f"{temporary}/members")
+    dealt = join_dimension(
+        lines.select(*ledger.LINE_KEY, "line"), spark.read.parquet(f"{temporary}/members"), ledger.MEMBER_KEY, "inner", spread=F.col("line_no")
+    )
+    dealt.write.partitionBy("batch").parquet(f"{temporary}/lines")
+    rename(spark, temporary, f"{folder}/staged/{uuid.uuid4().hex}")
+
+
 def resumable_consolidate(
     spark: SparkSession,
     lines: DataFrame,
@@ -152,50 +179,33 @@ def resumable_consolidate(
 ) -> DataFrame:
     """Consolidate member by member batch, recording finished members; safe to restart.
 
-    Each batch writes its rows and a record of its members (with row counts)
-    into one folder under a temporary name and then renames it into
-    ``folder/batches``, so a member's rows and its record appear together.  A
-    restart reads the records and skips recorded members.  ``stop_after``
-    stops the run after that many new batches (to exercise restarts).
+    The lines are staged once, by batch, so every batch reads its own lines
+    alone and a restart reads header lines only.  Each batch writes its rows and
+    a record of its members (with row counts) into one folder under a temporary
+    name and then renames it into ``folder/batches``, so a member's rows and its
+    record appear together.  Batches found there are not done again.
+    ``stop_after`` stops the run after that many new batches (to exercise restarts).
     """
-    from quarterbook.sinks.files import rename
-
-    batches = f"{folder}/batches"
-    catalog = ledger.member_catalog_from_headers(lines)
-    members = catalog.select(*ledger.MEMBER_KEY)
-    committed = list_dirs(spark, batches)
-    if committed:
-        done = spark.read.parquet(*[f"{d}/record" for d in committed]).select(*ledger.MEMBER_KEY)
-        members = members.join(done, ledger.MEMBER_KEY, "left_anti")
-    # Pending members are numbered in (archive, member) order on the executors;
-    # only their count reaches the driver.  Batch b holds positions
-    # b * members_per_batch + 1 .. (b + 1) * members_per_batch.
-    pending = (
-        number_rows(members, ["archive", "member"], out="position")
-        .select(*ledger.MEMBER_KEY, F.floor((F.col("position") - 1) / members_per_batch).alias("batch"))
-        .cache()
-    )
-    batch_count = -(-pending.count() // members_per_batch)
+    stage_new_members(spark, lines, folder, members_per_batch)
     made = 0
-    for batch in range(batch_count):
-        if stop_after is not None and made >= stop_after:
-            pending.unpersist()
-            raise StopRequested(f"stopped after {made} batches")
-        # At most members_per_batch rows, so broadcasting the batch is bounded.
-        chosen = pending.filter(F.col("batch") == batch).select(*ledger.MEMBER_KEY)
-        subset = lines.join(F.broadcast(chosen), ledger.MEMBER_KEY, "left_semi")
-        result = consolidate(subset)
-        temporary = f"{folder}/_tmp-{uuid.uuid4().hex}"
-        result.rows.write.mode("overwrite").parquet(f"{temporary}/rows")
-        stored = spark.read.parquet(f"{temporary}/rows")
-        counts = stored.groupBy(*ledger.MEMBER_KEY).agg(F.count("*").alias("rows"))
-        record = chosen.join(counts, ledger.MEMBER_KEY, "left").select(
-            *ledger.MEMBER_KEY, F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
-        )
-        record.write.mode("overwrite").parquet(f"{temporary}/record")
-        rename(spark, temporary, f"{batches}/{uuid.uuid4().hex}")
-        made += 1
-    pending.unpersist()
+    for staged in list_dirs(spark, f"{folder}/staged"):
+        members = spark.read.parquet(f"{staged}/members")
+        for batch in range(members.agg(F.max("batch")).first()[0] + 1 if not members.isEmpty() else 0):
+            target = f"{folder}/batches/{staged.rsplit('/', 1)[-1]}-{batch}"
+            if exists(spark, target):
+                continue
+            if stop_after is not None and made >= stop_after:
+                raise StopRequested(f"stopped after {made} batches")
+            temporary = f"{folder}/_tmp-{uuid.uuid4().hex}"
+            consolidate(spark.read.parquet(f"{staged}/lines/batch={batch}")).rows.write.parquet(f"{temporary}/rows")
+            stored = spark.read.schema(tables.EXPENSE_ROW_SCHEMA).parquet(f"{temporary}/rows")
+            counts = stored.groupBy(*ledger.MEMBER_KEY).agg(F.count("*").alias("rows"))
+            record = members.filter(F.col("batch") == batch).join(counts, ledger.MEMBER_KEY, "left").select(
+                *ledger.MEMBER_KEY, F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+            )
+            record.write.parquet(f"{temporary}/record")
+            rename(spark, temporary, target)
+            made += 1
     return resumed_rows(spark, folder)
 
 

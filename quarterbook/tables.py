@@ -40,3 +40,9 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/quarterbook/{job}-{uuid.uuid4().hex}"
+
+
+def stored_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to ``path``, replacing an earlier table there, and read them back with the same types."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

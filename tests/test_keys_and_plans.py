@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from quarterbook.operators import ranking
 from quarterbook.operators.joins import join_dimension
 from quarterbook.operators.keys import assign_row_ids, number_rows
 from quarterbook.operators.quality import within_magnitude
@@ -96,3 +97,17 @@ def test_constraint_counts_gather_no_code_in_one_task(spark):
         counts = {r.constraint_name: r.violations for r in found.collect()}
         assert [counts[f"registry_{n}"] for n in ("code_required", "code_unique", "state_length", "name_length")] == wanted
         assert "Window" not in plan(found)
+
+
+def test_first_and_last_rows_are_found_without_sorting(spark):
+    rows = spark.createDataFrame(
+        [("a", 2024, 1, 7, 1.0), ("a", 2024, 1, 3, 2.0), ("a", 2023, 4, 9, 3.0), ("a", 2024, 1, 5, None), ("b", 2022, 2, 1, None), (None, 2022, 2, 2, 5.0)],
+        "operator_id string, year smallint, quarter smallint, row_id long, amount double",
+    )
+    ends = ranking.endpoints(rows)
+    plan = ends._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+    found = {r.operator_id: (tuple(r.first), tuple(r.last)) for r in ends.collect()}
+    assert found == {
+        "a": ((9, 2023, 4, 3.0), (7, 2024, 1, 1.0)), "b": ((1, 2022, 2, None),) * 2, None: ((2, 2022, 2, 5.0),) * 2,
+    }

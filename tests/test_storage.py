@@ -55,9 +55,14 @@ def test_resumable_ingest_survives_stops(spark, scratch):
             resumable_consolidate(spark, lines, scratch, members_per_batch=2, stop_after=stop)
     recorded = spark.read.parquet(*[f"{d}/record" for d in list_dirs(spark, f"{scratch}/batches")]).count()
     assert recorded == 8
-    final = resumable_consolidate(spark, lines, scratch, members_per_batch=2)
+    # A restart reads header lines only: these lines fail the run if any other is read.
+    unread = F.when(F.col("line_no") > 1, F.raise_error(F.lit("read again")).cast("string")).otherwise(F.col("line"))
+    final = resumable_consolidate(spark, lines.withColumn("line", unread), scratch, members_per_batch=2)
     expected = sorted(tuple(r) for r in consolidate(lines).rows.collect())
     assert sorted(tuple(r) for r in final.collect()) == expected
     again = resumable_consolidate(spark, lines, scratch, members_per_batch=2)
     assert again.count() == len(expected)
     assert again.groupBy("archive", "member", "line_no").count().filter(F.col("count") > 1).count() == 0
+    late = lines.filter("line_no < 3").withColumn("archive", F.concat(F.lit("late/"), "archive"))
+    grown = resumable_consolidate(spark, lines.unionByName(late), scratch, members_per_batch=2)
+    assert grown.count() == len(expected) + consolidate(late).rows.count() > len(expected)
