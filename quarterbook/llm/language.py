@@ -14,7 +14,7 @@ import pickle
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.executors import ship_package
@@ -103,21 +103,18 @@ def _model(pickled: bytes) -> LanguageModel:
     return pickle.loads(pickled)
 
 
-def fit_language_model(labelled: DataFrame, rows_per_language: int = 300, most_languages: int = 200) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, rows_per_language: int = 300) -> LanguageModel:
     """Fit on a sample of ``doc_id, text, lang``: up to ``rows_per_language`` texts of each language.
 
-    The sample holds the rows with the smallest hash of their id, so it is the
-    same in every run; rows without text or language are left out.
+    The sample holds the ids with the smallest hash, so it is the same in every
+    run, and one text of each id; rows without text or language are left out.
     """
     ready = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    langs = [r["lang"] for r in ready.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()]
-    if not langs:
-        return LanguageModel.fit([], [])
-    order = F.xxhash64("doc_id")
-    chosen = [ready.filter(F.col("lang") == x).select("doc_id").orderBy(order).limit(rows_per_language) for x in langs]
-    ids = functools.reduce(DataFrame.union, chosen).distinct()
-    rows = ready.join(F.broadcast(ids), "doc_id").select("doc_id", "text", "lang").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    ranked = ready.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+    ids = ranked.filter(F.col("place") <= rows_per_language).select("doc_id", "lang").distinct()
+    texts = ready.join(F.broadcast(ids), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
+    rows = sorted(texts.collect(), key=lambda r: (r["doc_id"], r["lang"]))
     return LanguageModel.fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
@@ -150,11 +147,16 @@ def identify_languages(documents: DataFrame) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """``documents`` without those whose language can't be told: null texts and texts without a letter."""
+    """``documents`` without null texts and texts without a letter, whose language nobody can tell.
+
+    A missing ``lang`` of the others is filled with the predicted language.
+    Where no row has a language there is none to learn, and it stays null.
+    """
+    spoken = documents.filter(F.col("text").cast("string").rlike(r"\p{L}"))
     model = fit_language_model(documents.filter(id_remainder("doc_id", 5) != 0))
+    predicted = F.nullif(language_column(documents.sparkSession, F.col("text"), model)["lang"], F.lit(UNDETERMINED))
     found = unused_name(documents, "found")
-    judged = documents.withColumn(found, language_column(documents.sparkSession, F.col("text"), model))
-    return judged.filter(F.col(f"{found}.lang") != UNDETERMINED).drop(found)
+    return spoken.withColumn(found, predicted).withColumn("lang", F.coalesce("lang", found)).drop(found)
 
 
 def identify_languages_job(spark: SparkSession, root: str) -> DataFrame:

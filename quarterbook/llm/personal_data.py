@@ -69,6 +69,7 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+_DIGITS = frozenset("0123456789")
 CORE, EDGE = 32, 16
 WINDOW = CORE + 2 * EDGE
 _MARKS = " \n\t@.-+()_%=\"':,;/#<>|*"
@@ -160,12 +161,23 @@ def _likely(text: str, kind: int) -> bool:
     return ("@" in text and len(text) >= 6, 4 <= digits <= 12 and text.count(".") == 3, 12 <= digits <= 19, 7 <= digits <= 15)[kind]
 
 
+def _whole_number(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span, widened where it begins or ends within a run of digits."""
+    if start < end and text[start] in _DIGITS:
+        while start and text[start - 1] in _DIGITS:
+            start -= 1
+    if start < end and text[end - 1] in _DIGITS:
+        while end < len(text) and text[end] in _DIGITS:
+            end += 1
+    return start, end
+
+
 def model_spans(texts: list[str], model: SequenceTagger, batch: int = 4096) -> list[list[Span]]:
     """Spans of each text by the model.
 
     Windows overlap by half.  Each character takes its tag from the window in
     whose core it lies, and spans are then read off the whole text, so one that
-    crosses windows stays one span.
+    crosses windows stays one span.  A span never leaves out part of a number.
     """
     wanted = [(i, int(core)) for i, text in enumerate(texts) for core in _cores(text)]
     found: list[list[Span]] = [[] for _ in texts]
@@ -178,7 +190,9 @@ def model_spans(texts: list[str], model: SequenceTagger, batch: int = 4096) -> l
                 start += 1
             while start < end and texts[i][end - 1] in " \n\t.,;:":
                 end -= 1
-            if _likely(texts[i][start:end], kind):
+            before = found[i][-1][2] if found[i] else 0
+            start, end = _whole_number(texts[i], max(start, before), end)
+            if start < end and _likely(texts[i][start:end], kind):
                 found[i].append((start, kind, end))
 
     for at in range(0, len(wanted), batch):
@@ -215,9 +229,16 @@ def _written(spans: list[Span]) -> str:
 
 
 def fit_on_documents(documents: DataFrame, rows: int = 1000) -> SequenceTagger | None:
-    """Train on ``rows`` texts that hold a digit or ``@``, those with the smallest hash."""
+    """Train on ``rows`` different texts that hold a digit or ``@``, those with the smallest hash.
+
+    The hashes are sorted first; only the chosen texts then reach the driver.
+    """
     ready = documents.select(F.col("text").cast("string").alias("text")).filter(F.col("text").rlike("[0-9@]"))
-    sample = ready.orderBy(F.xxhash64("text"), "text").limit(rows).collect()
+    hashed = ready.select("text", F.xxhash64("text").alias("hash"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
+    if last is None:
+        return None
+    sample = hashed.filter(F.col("hash") <= last).groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash").collect()
     return fit_tagger([r["text"] for r in sample])
 
 
@@ -226,7 +247,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     ``n_email``, ``n_ip``, ``n_card``, ``n_phone`` and ``base_sha256`` describe
     the pattern matches, ``spans`` lists those and the model's, each as
-    kind:start:end in characters.  A null text counts as empty.
+    kind:start:end in characters.  A null text counts as empty; repeated rows
+    give repeated results, an empty table none, and long texts are read whole.
     """
     spark = documents.sparkSession
     ship_package(spark)

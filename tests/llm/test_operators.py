@@ -272,3 +272,31 @@ def test_empty_tables(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     results += [embedding_links.embedding_links(vectors), neighbours.nearest(vectors, F.lit(True))]
     assert [r.count() for r in results] == [0] * 9
+
+
+def test_model_spans_take_whole_numbers():
+    text = "card 212346565978924, call 5551234567 now"
+    assert personal_data._whole_number(text, 7, 18) == (5, 20)
+    assert personal_data._whole_number(text, 0, 4) == (0, 4)
+    assert personal_data._whole_number("12345", 2, 3) == (0, 5)
+
+
+def test_language_stage_keeps_texts_that_no_label_explains(spark):
+    df = documents(spark, [*ODD, "12 34"], [None] * (len(ODD) + 1)).filter("doc_id is not null")
+    kept = language.keep_identified(df)
+    assert kept.columns == df.columns
+    # Null, empty and blank texts and one of digits alone go, all others stay, repeated ones too.
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7]
+    langs = ["x" if i % 2 else "y" for i in range(60)]
+    texts = [("zug baum " if langs[i] == "x" else "ola casa ") * 5 + str(i) for i in range(60)]
+    part = documents(spark, texts, [x if i < 50 else None for i, x in enumerate(langs)]).filter("doc_id is not null")
+    assert [r.lang for r in language.keep_identified(part).orderBy("doc_id").collect()] == langs
+    assert language.keep_identified(df.limit(0)).count() == 0
+
+
+def test_many_languages_are_all_learned(spark):
+    letters = [chr(0x4E00 + i) for i in range(250)]
+    rows = [(i * 10 + n, a * 5 + str(n), a, None, None) for i, a in enumerate(letters) for n in range(10)]  # made up: one sign a language
+    found = language.identify_languages(spark.createDataFrame(rows, DOCS))
+    wrong = found.filter("held_out").join(spark.createDataFrame(rows, DOCS).select("doc_id", "lang"), "doc_id").filter("lang <> lang_pred")
+    assert wrong.count() == 0
