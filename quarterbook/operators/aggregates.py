@@ -74,15 +74,32 @@ def state_summary(op_totals: DataFrame) -> DataFrame:
     )
 
 
-def state_summary_approx(op_totals: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As ``state_summary`` but with HyperLogLog++ operator counts (relative error ``rsd``)."""
-    agg = op_totals.groupBy("state").agg(
-        F.sum("total").alias("__sum"), F.approx_count_distinct("operator_id", rsd).alias("__n")
+def state_sketches(facts: DataFrame, registry: DataFrame, limit=DEFAULT_MAGNITUDE_LIMIT, lg_k: int = 12) -> DataFrame:
+    """Per state, year and quarter: guarded total and a sketch of the distinct operators.
+
+    The registry joins the fact rows themselves, so that no step groups by
+    operator.  Sketches merge: those of new quarters join the stored ones
+    without a look at earlier facts.  ``lg_k`` 12 keeps the relative standard
+    error of a count near 1.6 percent in at most 4 kB a row.
+    """
+    named = join_dimension(
+        guarded(facts, limit).select("operator_id", "year", "quarter", "amount"), registry.select("operator_id", "state"),
+        ["operator_id"], "left", spread=F.col("amount"),
     )
-    return agg.select(
+    return named.groupBy(F.coalesce("state", F.lit(SEM_UF)).alias("state"), "year", "quarter").agg(
+        F.sum("amount").cast("decimal(38,2)").alias("total"), F.hll_sketch_agg("operator_id", lg_k).alias("operators")
+    )
+
+
+def state_summary_approx(sketches: DataFrame) -> DataFrame:
+    """As ``state_summary``, from merged ``state_sketches``: exact totals, estimated operator counts."""
+    merged = sketches.groupBy("state").agg(
+        F.sum("total").alias("__sum"), F.hll_sketch_estimate(F.hll_union_agg("operators")).cast("double").alias("__n")
+    )
+    return merged.select(
         "state",
         F.col("__sum").cast(MONEY).alias("total"),
-        F.col("__n").cast("double").alias("approx_operators"),
+        F.col("__n").alias("approx_operators"),
         (F.col("__sum").cast("double") / F.col("__n")).alias("approx_mean_per_operator"),
     )
 

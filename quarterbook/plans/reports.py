@@ -21,6 +21,7 @@ from quarterbook.operators.joins import join_dimension
 from quarterbook.operators.quality import DEFAULT_MAGNITUDE_LIMIT, magnitude_guard, within_magnitude
 from quarterbook.operators.ranking import endpoints, first_last_per_key, pair_endpoints, position_rows, top_k
 from quarterbook.plans import warehouse
+from quarterbook.sinks.tables import read_partitioned, replace_partitions
 from quarterbook.tables import EXPENSE_EXPORTS, OPERATOR_REGISTRY, SUMMARY_EXPORTS, read_table, run_folder
 
 
@@ -192,8 +193,17 @@ def state_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return agg.state_summary(agg.operator_totals(_facts(spark, root), _registry(spark, root)))
 
 
-def state_distribution_approx_job(spark: SparkSession, root: str) -> DataFrame:
-    return agg.state_summary_approx(agg.operator_totals(_facts(spark, root), _registry(spark, root)))
+def store_state_sketches(facts: DataFrame, registry: DataFrame, folder: str) -> DataFrame:
+    """Store the state sketches of the quarters in ``facts``, replacing only those quarters, and return all stored ones."""
+    sketches = agg.state_sketches(facts, registry)
+    replace_partitions(sketches, folder)
+    return read_partitioned(facts.sparkSession, folder, sketches.schema)
+
+
+def state_distribution_approx_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per-state totals with approximate operator counts, from stored sketches per quarter."""
+    folder = f"{out or run_folder(spark, 'state-sketches')}/sketches"
+    return agg.state_summary_approx(store_state_sketches(_facts(spark, root), _registry(spark, root), folder))
 
 
 def top_k_job(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
