@@ -130,10 +130,10 @@ class ByteTokens:
     """Encodes and decodes with a file of token ranks: one base64 token and its rank a line.
 
     Ranks are the ids.  What the runs of earlier texts gave is remembered, up to
-    about ``remembered`` runs at a time.
+    about ``remembered`` runs and pieces at a time.
     """
 
-    def __init__(self, ranks: str, remembered: int = 1_000_000):
+    def __init__(self, ranks: str, remembered: int = 1_500_000):
         pairs = [line.split() for line in ranks.splitlines() if line.strip()]
         self.tokens = [base64.b64decode(t) for t, _ in pairs]
         self.ids = [int(r) for _, r in pairs]
@@ -204,7 +204,8 @@ class ByteTokens:
         """The ids of each text as little-endian unsigned 32-bit integers.
 
         Every run of other characters starts a new piece at the white space
-        before it, so runs are split into pieces and encoded once each.
+        before it, so runs are split into pieces and encoded once each.  Both
+        are remembered, runs as text and pieces as bytes.
         """
         split = [_RUNS.findall(t) for t in texts]
         if len(self.known) > self.remembered:
@@ -212,11 +213,12 @@ class ByteTokens:
         known = self.known
         new = list({r for runs in split for r in runs if r not in known})
         pieces = [[p.encode() for p in self.pattern.findall(r)] for r in new]
-        distinct = list({p for own in pieces for p in own})
-        found = {p: i.to_bytes(4, "little") for p, i in zip(distinct, self.lookup(distinct)) if i >= 0}
-        missed = [p for p in distinct if p not in found]
-        found.update(zip(missed, self.merge(missed)))
-        known.update((r, found[own[0]] if len(own) == 1 else b"".join([found[p] for p in own])) for r, own in zip(new, pieces))
+        distinct = list({p for own in pieces for p in own if p not in known})
+        whole = self.lookup(distinct)
+        known.update((p, i.to_bytes(4, "little")) for p, i in zip(distinct, whole) if i >= 0)
+        missed = [p for p, i in zip(distinct, whole) if i < 0]
+        known.update(zip(missed, self.merge(missed)))
+        known.update((r, known[own[0]] if len(own) == 1 else b"".join([known[p] for p in own])) for r, own in zip(new, pieces))
         return [b"".join([known[r] for r in runs]) for runs in split]
 
     def decode(self, ids: bytes) -> bytes:
