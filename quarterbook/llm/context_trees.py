@@ -1,402 +1,460 @@
 """Language-model scores by context-tree weighting.
 
-A text is coded word by word, each word byte by byte and each byte as eight
-binary decisions.  The context of a decision is the byte's earlier bits and up
-to ``DEPTH`` bytes before it, across the space into the words before; last comes the text's
-language, which the letters of the whole text tell and which is sent ahead of
-the words.  Every context depth has its own Krichevsky-Trofimov estimate; the tree of contexts weighs
-them by how well each depth explains the training texts.  A context that
-training never met has nothing to say, and the mix ends above it.
-
-Equal words after equal bytes cost the same in all texts of a language.  Texts are therefore read
-once, block by block, into the distinct words of each block, each with the ``DEPTH`` bytes before
-it, and their counts per text; these are counted and scored once for the whole
-corpus, and joined back to the blocks that need them.
+A text is coded byte by byte and each byte as eight binary decisions.  The
+context of a decision is the byte's earlier bits and up to ``DEPTH`` bytes
+before it.  Every context depth has its own Krichevsky-Trofimov estimate; the
+tree of contexts weighs them by how well each depth explains the training
+texts.  A context that training never met has nothing to say, and the mix ends
+above it.
+
+Texts are read in blocks.  Each block counts its distinct steps (a byte and
+the ``DEPTH`` bytes before it, one 64-bit number) and words, and sends them as
+packed arrays to shards of the corpus-wide tables.  A shard adds up what the
+blocks sent, one array after another, so its memory follows the distinct steps
+and not the text.  Shards hold whole subtrees: all steps that share their last
+two context bytes.  Back go the values that each block asked for.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-import zlib
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.executors import ship_package
 from quarterbook.llm.shared import DOCUMENTS, id_remainder, map_batches, stored
 from quarterbook.tables import read_table
 
-DEPTH = 5
-_LEVELS = DEPTH + 1  # the language comes after the bytes
-_START, _WORD_END, _TEXT_END = 0x0A, 0x20, 0x0D  # no word holds white space
-END = bytes([_TEXT_END])
-START = bytes([_START]) * DEPTH  # what stands before a text's first word
+DEPTH = 6
+_BACK = 7  # steps are cut from numbers of eight bytes
+START, END = b"\n" * _BACK, b"\r"
+_SLICE = 1 << 22
 _LOG2 = math.log(2)
-_PLAIN = f"substring(word, {DEPTH + 2})"  # a word without its language and the bytes before it
+_STEPS, _WORDS, _TEXTS = 0, 1, 2
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Stirling's series after a shift by seven; accurate to about 1e-13 for x >= 0.5."""
-    shifted = x + 7
-    product = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5) * (x + 6)
-    series = 1 / (12 * shifted) - 1 / (360 * shifted**3) + 1 / (1260 * shifted**5)
-    return (shifted - 0.5) * np.log(shifted) - shifted + 0.5 * math.log(2 * math.pi) + series - np.log(product)
+# --- packed arrays ---------------------------------------------------------------------------------------------------
 
+def pack(values: np.ndarray) -> bytes:
+    """Numbers of eight bytes, equal bytes side by side, compressed."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
-def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log of the Krichevsky-Trofimov probability of any sequence with these counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - math.log(math.pi) - _log_gamma(zeros + ones + 1)
 
+def unpack(packed: bytes, kind: str) -> np.ndarray:
+    size = 8 * int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel()
 
-def in_context(words: list[bytes]) -> list[bytes]:
-    """Each word of a text behind the ``DEPTH`` bytes before it; one space parts words."""
-    run, at, found = START + b" ".join(words), DEPTH, []
-    for word in words:
-        end = at + len(word)
-        found.append(run[at - DEPTH : end])
-        at = end + 1
-    return found
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending numbers, as steps from one to the next."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
 
-def steps_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte coded: context bytes and byte as one long, and the number of its word.
 
-    A word's first byte is the number of its language, and the ``DEPTH`` bytes
-    before the word follow.  The lowest byte of a long is the coded one, the
-    next the one before it, and so on; the language is the highest.
-    """
-    coded = [w[1:] if w[DEPTH + 1 :] == END else w[1:] + bytes([_WORD_END]) for w in words]
-    buffer = np.frombuffer(b"".join(coded), np.uint8).astype(np.int64)
-    lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-    owner = np.repeat(np.arange(len(coded)), lengths)
-    place = np.arange(len(buffer)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    at = np.flatnonzero(place >= DEPTH)
-    languages = np.fromiter((w[0] for w in words), np.int64, len(words))
-    keys = languages[owner[at]] << (8 * _LEVELS)
-    for back in range(DEPTH + 1):
-        keys |= buffer[at - back] << (8 * back)
-    return keys, owner[at]
+def unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, "<u8"), dtype=np.uint64)
+
 
+def add_up(tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One table of ascending keys and counts from several."""
+    if len(tables) == 1:
+        return tables[0]
+    keys, of = np.unique(np.concatenate([k for k, _ in tables]), return_inverse=True)
+    return keys, np.bincount(of, np.concatenate([c for _, c in tables]), len(keys)).astype(np.int64)
 
-def _decisions(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context bytes, decision (its earlier bits after a leading 1) and bit, eight for each key."""
-    byte, shifts = (keys & 255)[:, None], np.arange(7, -1, -1)
-    node = (256 | byte) >> (shifts + 1)
-    return np.repeat(keys >> 8, 8), node.ravel(), ((byte >> shifts) & 1).ravel()
 
+class Lookup:
+    """Values by key: most keys sit alone in a slot of their own, the others are searched for."""
 
-class _Level:
-    """Counts of every decision seen after contexts of one length, and its children's evidence."""
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        bits = len(keys).bit_length() + 2
+        self.shift = np.uint64(64 - bits)
+        slots = self._slots(self.keys)
+        self.key_at = np.full(1 << bits, self.keys[0])
+        self.value_at = np.full(1 << bits, self.values[0])
+        self.key_at[slots], self.value_at[slots] = self.keys, self.values
 
-    def __init__(self, names: np.ndarray, bits: np.ndarray, counts: np.ndarray):
-        self.names, self.of = np.unique(names, return_inverse=True)
-        size = len(self.names)
-        self.count = np.stack([np.bincount(self.of, counts * (bits == b), size) for b in (0, 1)])
-        self.total = self.count.sum(axis=0)
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Values of keys that the table holds."""
+        slots = self._slots(keys)
+        found, others = self.value_at[slots], np.flatnonzero(self.key_at[slots] != keys)
+        found[others] = self.values[np.searchsorted(self.keys, keys[others])]
+        return found
 
-def _weigh(zeros, ones, below) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of a node, half its own estimate and half its children's; and its own share."""
-    own = log_estimate(zeros, ones)
-    both = np.logaddexp(own, below) - _LOG2
-    return both, np.exp(own - _LOG2 - both)
 
+# --- steps of texts --------------------------------------------------------------------------------------------------
 
-def deep_estimates(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
-    """Weigh the contexts of two bytes and more for keys that share their last two context bytes.
+def steps_of(texts: Iterable[bytes]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """The steps of texts of any length, a few million at a time.
 
-    Returns for each of the eight decisions of each key the probability of its
-    bit (nan where training never met it), and the counts and log probability
-    of each two-byte context for the levels above.
+    Yields the numbers of the texts at hand, where the steps of each start,
+    and the steps: the coded byte lowest, the one before it next, and so on.
     """
-    context, node, bit = _decisions(keys)
-    counts = np.repeat(counts, 8).astype(float)
-    levels = {d: _Level((context & ((1 << 8 * d) - 1)) << 8 | node, bit, counts) for d in range(2, _LEVELS + 1)}
-    chance, below = None, None
-    evidence: dict[int, np.ndarray] = {}
-    share: dict[int, np.ndarray] = {}
-    for d in range(_LEVELS, 1, -1):
-        level = levels[d]
-        if d == _LEVELS:
-            evidence[d] = log_estimate(*level.count)
-        else:
-            child = levels[d + 1]
-            parent = np.empty(len(child.names), np.int64)
-            parent[child.of] = level.of
-            below = np.bincount(parent, evidence[d + 1], len(level.names))
-            evidence[d], share[d] = _weigh(*level.count, below)
-    for d in range(_LEVELS, 1, -1):
-        level = levels[d]
-        seen = level.total[level.of] > 0
-        own = (level.count[bit, level.of] + 0.5) / (level.total[level.of] + 1)
-        if chance is None:
-            mixed = own
-        else:
-            weight = share[d][level.of]
-            mixed = np.where(np.isnan(chance), own, weight * own + (1 - weight) * chance)
-        chance = np.where(seen, mixed, np.nan)
-    top = levels[2]
-    kept = top.total > 0
-    summary = pd.DataFrame(
-        {"name": (top.names & 0xFFFF)[kept], "zeros": top.count[0][kept], "ones": top.count[1][kept], "evidence": evidence[2][kept]}
-    )
-    return chance.reshape(-1, 8), summary
+    held, parts, size = [], [], 0
+    for number, text in enumerate(texts):
+        whole = START + text + END
+        for at in range(0, len(text) + 1, _SLICE):
+            part = whole[at : at + _SLICE + _BACK]
+            held.append(number)
+            parts.append(part)
+            size += len(part)
+            if size >= _SLICE:
+                yield held, *_windows(parts)
+                held, parts, size = [], [], 0
+    if parts:
+        yield held, *_windows(parts)
+
+
+def _windows(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    joined, lengths = b"".join(parts), np.fromiter(map(len, parts), np.int64, len(parts))
+    steps = np.ndarray((len(joined) - _BACK,), ">u8", joined, strides=(1,)) & np.uint64((1 << 8 * (DEPTH + 1)) - 1)
+    own = np.ones(len(steps), bool)
+    own[(np.cumsum(lengths)[:-1, None] - 1 - np.arange(_BACK)).ravel()] = False  # these reach into the next part
+    return np.concatenate([[0], np.cumsum(lengths - _BACK)[:-1]]), steps[own].astype(np.uint64)
+
+
+# --- the tree --------------------------------------------------------------------------------------------------------
+
+_SMALL = 1 << 12
+_AT_HALF = np.array([math.lgamma(n + 0.5) for n in range(_SMALL)])
+_AT_ONE = np.array([math.lgamma(n + 1) for n in range(_SMALL)])
+
+
+def _log_gamma(counts: np.ndarray, shift: float, table: np.ndarray) -> np.ndarray:
+    """Log gamma of ``counts + shift``: a table for small counts, Stirling's series for others."""
+    found = table[np.minimum(counts, _SMALL - 1)]
+    large = np.flatnonzero(counts >= _SMALL)
+    x = counts[large] + shift
+    found[large] = (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x**3)
+    return found
 
 
-class Letters:
-    """How often each language uses each byte; tells the language that a text's bytes fit best."""
+def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log of the Krichevsky-Trofimov probability of any sequence with these counts."""
+    halves = _log_gamma(zeros, 0.5, _AT_HALF) + _log_gamma(ones, 0.5, _AT_HALF)
+    return halves - math.log(math.pi) - _log_gamma(zeros + ones, 1, _AT_ONE)
 
-    def __init__(self, counts: dict[str, np.ndarray]):
-        rows = np.stack([counts[x] for x in sorted(counts)] or [np.zeros(256)]) + 1.0
-        self.log = np.log(rows / rows.sum(axis=1, keepdims=True))
 
-    def language(self, text: bytes) -> int:
-        return int((self.log @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)).argmax())
+class Node:
+    """All decisions on one bit after contexts of one length: counts, own estimate, and its share in the mix."""
 
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, bit: int):
+        prefix = keys >> np.uint64(8 - bit)
+        new = np.append(True, prefix[1:] != prefix[:-1])
+        self.first, self.of = np.flatnonzero(new), np.cumsum(new) - 1
+        self.bit = (keys >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+        self.total = np.add.reduceat(counts, self.first)
+        self.ones = np.add.reduceat(counts * self.bit, self.first)
+        self.one = (self.ones + 0.5) / (self.total + 1)
+        self.evidence, self.share = log_estimate(self.total - self.ones, self.ones), np.ones(len(self.first))
 
-class TopLevels:
-    """Contexts of one byte and of none: at most 256 x 255 decisions, whatever the corpus."""
+    def weigh(self, below: np.ndarray) -> None:
+        """Mix in what the longer contexts say, given the sum of their evidence."""
+        own = self.evidence
+        self.evidence = np.logaddexp(own, below) - _LOG2
+        self.share = np.exp(own - _LOG2 - self.evidence)
 
-    def __init__(self, rows: pd.DataFrame):
-        self.own = np.full((2, 1 << 16), 0.5)  # probability of a one, by one byte of context and by none
-        self.share = np.ones((2, 1 << 16))
-        self.seen = np.zeros(1 << 16, bool)
-        name = rows["name"].to_numpy(np.int64)
-        zeros, ones = rows["zeros"].to_numpy(float), rows["ones"].to_numpy(float)
-        evidence, self.share[1, name] = _weigh(zeros, ones, rows["evidence"].to_numpy(float))
-        self.own[1, name] = (ones + 0.5) / (zeros + ones + 1)
-        self.seen[name] = True
-        sums = [np.bincount(name & 255, x, 256) for x in (zeros, ones, evidence)]
-        share = _weigh(*sums)[1]
-        self.share[0] = np.tile(share, 256)
-        self.own[0] = np.tile((sums[1] + 0.5) / (sums[0] + sums[1] + 1), 256)
-
-    def log10(self, keys: np.ndarray, deep: np.ndarray) -> np.ndarray:
-        """Log10 probability of each key's byte, given what the deeper contexts say of its bits."""
-        context, node, bit = _decisions(keys)
-        name, deep = (context & 255) << 8 | node, deep.ravel()
-        own = np.where(bit, self.own[:, name], 1 - self.own[:, name])
-        share = self.share[:, name]
-        first = np.where(np.isnan(deep), own[1], share[1] * own[1] + (1 - share[1]) * deep)
-        mixed = np.where(self.seen[name], share[0] * own[0] + (1 - share[0]) * first, own[0])
-        return np.log10(mixed).reshape(-1, 8).sum(axis=1)
-
-
-class _Numbered(dict):
-    """Numbers one language's words, from a counter that all languages of a block share."""
-
-    def __init__(self, counter: itertools.count):
-        self.counter = counter
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = next(self.counter)
-        return number
-
-
-class _Vocabulary:
-    """The distinct words of a block, by language, and how often training texts hold each."""
-
-    def __init__(self, languages: int):
-        counter = itertools.count()
-        self.numbers = [_Numbered(counter) for _ in range(languages)]
-        self.trained = np.zeros(0, np.int64)
-
-    def __len__(self) -> int:
-        return sum(map(len, self.numbers))
-
-    def count(self, found: np.ndarray, times: np.ndarray) -> None:
-        if len(self.trained) < len(self):
-            self.trained = np.pad(self.trained, (0, 2 * len(self) - len(self.trained)))
-        self.trained[found] += times
-
-    def columns(self, block: int) -> dict:
-        """Words with the number of their language in front."""
-        n = len(self)
-        nothing = [None] * n
-        number = np.concatenate([np.fromiter(x.values(), np.int64, len(x)) for x in self.numbers])
-        return {
-            "block": [block] * n, "doc_id": nothing, "held_out": nothing, "size": nothing, "words": nothing,
-            "word": [bytes([k]) + w for k, own in enumerate(self.numbers) for w in own],
-            "number": number, "times": np.pad(self.trained, (0, max(n - len(self.trained), 0)))[number],
-        }
 
+class Mix:
+    """Probability of each key's bit, gathered from the shortest context to the longest."""
 
-def count_letters(texts: DataFrame, most_languages: int = 200) -> Letters:
-    """Byte counts of all training texts, by language; beyond ``most_languages`` the rarer ones have no row."""
+    def __init__(self, size: int):
+        self.sum, self.rest, self.last = np.zeros(size), np.ones(size), np.full(size, 0.5)
 
-    def count(batches):
-        counts: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                own = np.bincount(np.frombuffer(text.encode().lower(), np.uint8), minlength=256)
-                counts[lang] = counts.get(lang, 0) + own
-        if counts:
-            yield {"lang": list(counts), "bytes": [c.tolist() for c in counts.values()]}
+    def deepen(self, up: np.ndarray) -> None:
+        self.sum, self.rest, self.last = self.sum[up], self.rest[up], self.last[up]
 
-    known = texts.filter("not held_out and lang is not null and text is not null").select("lang", "text")
-    counted = map_batches(known, count, "lang string, bytes array<long>")
-    sums = counted.groupBy("lang").agg(*[F.sum(F.col("bytes")[b]).alias(f"b{b}") for b in range(256)])
-    size = sum(F.col(f"b{b}") for b in range(256))
-    rows = sums.orderBy(size.desc(), "lang").limit(most_languages).collect()
-    return Letters({r["lang"]: np.array(r[1:], float) for r in rows})
+    def add(self, seen: np.ndarray, own: np.ndarray, share: np.ndarray) -> None:
+        self.sum = np.where(seen, self.sum + self.rest * share * own, self.sum)
+        self.rest = np.where(seen, self.rest * (1 - share), self.rest)
+        self.last = np.where(seen, own, self.last)
 
+    def chance(self) -> np.ndarray:
+        return self.sum + self.rest * self.last
 
-def pack_counts(found: np.ndarray, times: np.ndarray) -> bytes:
-    """Ascending word numbers and their counts; steps between numbers and equal bytes side by side compress well."""
-    planes = np.stack([np.diff(found, prepend=0), times]).astype("<i4")
-    return zlib.compress(planes.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
+class ContextTree:
+    """Weighted contexts of ``least`` bytes and more, from ascending steps and their training counts.
 
-def unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
-    steps, times = np.ascontiguousarray(planes.T).view("<i4").reshape(2, -1).astype(np.int64)
-    return np.cumsum(steps), times
+    ``least`` is 2 for subtrees whose shorter contexts reach beyond them.
+    """
 
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, least: int = 2):
+        self.levels, self.ups = [], []
+        for depth in range(DEPTH, least - 1, -1):
+            if depth < DEPTH:
+                shorter = keys & np.uint64((1 << 8 * (depth + 1)) - 1)
+                keys, up = np.unique(shorter, return_inverse=True)
+                counts = np.bincount(up, counts, len(keys)).astype(np.int64)
+                self.ups.append(up)
+            nodes = [Node(keys, counts, bit) for bit in range(8)]
+            if self.levels:
+                for node, child in zip(nodes, self.levels[-1]):
+                    node.weigh(np.bincount(node.of[up[child.first]], child.evidence, len(node.first)))
+            self.levels.append(nodes)
+        self.keys = keys  # of the shortest contexts
+
+    def evidence(self) -> pd.DataFrame:
+        """Counts and evidence for the decisions after one byte of context; ``name`` is that byte and the bits so far."""
+        rows = []
+        for bit, node in enumerate(self.levels[-1]):
+            names = decision_names(self.keys[node.first], bit)
+            rows.append(pd.DataFrame({"name": names, "zeros": node.total - node.ones, "ones": node.ones, "evidence": node.evidence}))
+        return pd.concat(rows).groupby("name", as_index=False).sum()
+
+    def log10(self, above: ShortContexts) -> np.ndarray:
+        """Log10 probability of the coded byte of each step."""
+        points = 0.0
+        for bit in range(8):
+            mix = above.mix(decision_names(self.keys, bit), self.levels[-1][bit].bit)
+            for depth in range(len(self.levels) - 1, -1, -1):
+                node = self.levels[depth][bit]
+                one = node.one[node.of]
+                mix.add(node.total[node.of] > 0, np.where(node.bit, one, 1 - one), node.share[node.of])
+                if depth:
+                    mix.deepen(self.ups[depth - 1])
+            points = points + np.log10(mix.chance())
+        return points
+
+
+def decision_names(keys: np.ndarray, bit: int) -> np.ndarray:
+    """One byte of context, then the coded byte's first ``bit`` bits after a leading 1."""
+    keys = keys.astype(np.int64) & 0xFFFF
+    return keys >> 8 << 8 | 1 << bit | (keys & 255) >> (8 - bit)
+
+
+class ShortContexts:
+    """Contexts of one byte and of none: at most 256 x 255 decisions, whatever the corpus."""
 
-def _blocks(texts: DataFrame, letters: Letters, most_words: int) -> DataFrame:
-    """Each text as numbers of its block's distinct words, and those words with their training counts."""
-    layout = "block long, doc_id long, held_out boolean, size long, words binary, word binary, number int, times long"
+    def __init__(self, rows: pd.DataFrame):
+        name = rows["name"].to_numpy(np.int64)
+        tables = [np.bincount(name, rows[c].to_numpy(float), 1 << 16) for c in ("zeros", "ones", "evidence")]
+        self.levels = [self._weigh(*tables)]
+        evidence = np.where(tables[0] + tables[1] > 0, self.levels[0][3], 0)
+        root = [np.tile(t.reshape(256, 256).sum(axis=0), 256) for t in (*tables[:2], evidence)]
+        self.levels.insert(0, self._weigh(*root))
+
+    @staticmethod
+    def _weigh(zeros, ones, below):
+        own = log_estimate(zeros.astype(np.int64), ones.astype(np.int64))
+        both = np.logaddexp(own, below) - _LOG2
+        return zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), np.exp(own - _LOG2 - both), both
+
+    def mix(self, names: np.ndarray, bits: np.ndarray) -> Mix:
+        found = Mix(len(names))
+        for seen, one, share, _ in self.levels:
+            found.add(seen[names], np.where(bits, one[names], 1 - one[names]), share[names])
+        return found
+
+
+# --- the job ---------------------------------------------------------------------------------------------------------
+
+def _deal(keys: np.ndarray, counts: np.ndarray, shard: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    """Packed keys and counts for each shard, its keys still ascending."""
+    order = np.argsort(shard, kind="stable")
+    ends = np.flatnonzero(np.diff(shard[order])) + 1
+    for own in np.split(order, ends):
+        if len(own):
+            yield int(shard[own[0]]), pack_keys(keys[own]), pack(counts[own])
+
+
+def _hashes(words: Iterable[bytes], size: int) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, size)
+
+
+_PIECES = (
+    "block long, kind int, shard int, keys binary, counts binary, "
+    "doc_ids array<long>, held_out array<boolean>, sizes array<long>, texts binary"
+)
+
+
+def _read_blocks(texts: DataFrame, block_bytes: int, shards: int) -> DataFrame:
+    """Blocks of texts, and the steps and words that each holds with their training counts."""
+    names = [c.split()[0] for c in _PIECES.split(", ")]
+
+    def rows_of(block: int, docs: list[tuple]) -> dict:
+        steps, words = [], Counter()
+        for held_out in (False, True):
+            own = [raw for _, held, raw in docs if held == held_out]
+            for _, _, found in steps_of(own):
+                keys, times = np.unique(found, return_counts=True)
+                steps.append((keys, times * (not held_out)))
+            for raw in own:
+                if held_out:
+                    words.update(dict.fromkeys(raw.split(), 0))
+                else:
+                    words.update(raw.split())
+            words[END] += 0 if held_out else len(own)
+        keys, counts = add_up(steps)
+        subtree = keys >> np.uint64(8) & np.uint64(0xFFFF)
+        shard = (subtree * np.uint64(2654435761) >> np.uint64(12)) % np.uint64(shards)
+        rows = [(block, _STEPS, *dealt, None, None, None, None) for dealt in _deal(keys, counts, shard.astype(np.int64))]
+        keys, of = np.unique(_hashes(words, len(words)), return_inverse=True)
+        counts = np.bincount(of, np.fromiter(words.values(), np.int64, len(words)), len(keys)).astype(np.int64)
+        shard = ((keys >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
+        rows += [(block, _WORDS, *dealt, None, None, None, None) for dealt in _deal(keys, counts, shard)]
+        ids, held, raws = zip(*docs)
+        joined = pa.compress(b"".join(raws), "zstd", asbytes=True)
+        rows.append((block, _TEXTS, None, None, None, ids, held, list(map(len, raws)), joined))
+        return dict(zip(names, zip(*rows)))
 
     def read(batches):
-        block, known = TaskContext.get().partitionId() << 24, _Vocabulary(len(letters.log))
+        block, docs, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("doc_id", "held_out", "text")]
-            rows: list[tuple] = []
-            for doc_id, held_out, text in zip(*columns):
+            for doc_id, held_out, text in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "held_out", "text")]):
                 raw = (text or "").encode().lower()
-                words = raw.split()
-                words.append(END)
-                numbers = known.numbers[letters.language(raw)]
-                found, times = np.unique(np.fromiter(map(numbers.__getitem__, in_context(words)), np.int32, len(words)), return_counts=True)
-                if not held_out:
-                    known.count(found, times)
-                rows.append((block, doc_id, held_out, len(raw) + 1, pack_counts(found, times)))
-                if len(known) > most_words:
-                    yield _texts(rows)
-                    yield known.columns(block)
-                    block, known, rows = block + 1, _Vocabulary(len(letters.log)), []
-            if rows:
-                yield _texts(rows)
-        if len(known):
-            yield known.columns(block)
-
-    def _texts(rows: list[tuple]) -> dict:
-        block, doc_id, held_out, size, words = zip(*rows)
-        nothing = [None] * len(rows)
-        return {
-            "block": block, "doc_id": doc_id, "held_out": held_out, "size": size, "words": words,
-            "word": nothing, "number": nothing, "times": nothing,
-        }
-
-    return map_batches(texts, read, layout)
-
-
-def _byte_scores(words: DataFrame, chunk_words: int) -> tuple[DataFrame, DataFrame]:
-    """The words dealt into chunks, a word of several languages or contexts into one, and for each chunk the log10 probability of every byte step it needs."""
-    chunks = -(-words.count() // chunk_words)
-    dealt = words.withColumn("chunk", F.pmod(F.xxhash64(F.expr(_PLAIN)), F.lit(max(chunks, 1))).cast("int"))
-
-    def needed(group: pd.DataFrame) -> pd.DataFrame:
-        keys, owner = steps_of(list(group["word"]))
-        distinct, of = np.unique(keys, return_inverse=True)
-        times = np.bincount(of, group["times"].to_numpy()[owner], len(distinct)).astype(np.int64)
-        return pd.DataFrame({"chunk": group["chunk"].iloc[0], "step": distinct, "times": times})
-
-    steps = stored(dealt.groupBy("chunk").applyInPandas(needed, "chunk int, step long, times long"), "byte-steps")
-    counted = steps.groupBy("step").agg(F.sum("times").alias("times"))
-
-    def weigh(group: pd.DataFrame) -> pd.DataFrame:
-        keys = group["step"].to_numpy()
-        deep, summary = deep_estimates(keys, group["times"].to_numpy())
-        steps, above = [None] * len(keys), [None] * len(summary)
-        return pd.DataFrame(
-            {"step": [*keys.tolist(), *above], "deep": [*deep, *above]}
-            | {c: [*steps, *summary[c].tolist()] for c in ("name", "zeros", "ones", "evidence")},
-            dtype=object,
-        )
-
-    # The last two context bytes part the tree into subtrees of a size that the depth bounds.
-    weighed = stored(
-        counted.groupBy(F.expr("(step >> 8) & 65535").alias("subtree")).applyInPandas(
-            weigh, "step long, deep array<double>, name int, zeros double, ones double, evidence double"
-        ),
-        "context-trees",
+                docs.append((doc_id, held_out, raw))
+                size += len(raw) + 64
+                if size >= block_bytes:
+                    yield rows_of(block, docs)
+                    block, docs, size = block + 1, [], 0
+        if docs:
+            yield rows_of(block, docs)
+
+    return map_batches(texts, read, _PIECES)
+
+
+def _in_order(rows: DataFrame, parts: int, *keys: str) -> DataFrame:
+    """Rows of equal first keys side by side in one task, to be read as a stream."""
+    return rows.repartition(parts, *keys[:-1]).sortWithinPartitions(*keys)
+
+
+def _rows(batches, *columns: str) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*[batch.column(c).to_pylist() for c in columns])
+
+
+def _merge_shards(pieces: DataFrame, parts: int, most_pending: int = 4_000_000) -> DataFrame:
+    """One table for each shard of steps and words, with what the short contexts and the totals need of it."""
+
+    def merge(batches):
+        rows = _rows(batches, "kind", "shard", "keys", "counts")
+        for (kind, shard), own in itertools.groupby(rows, key=lambda r: r[:2]):
+            tables, pending = [], 0
+            for _, _, keys, counts in own:
+                tables.append((unpack_keys(keys), unpack(counts, "<i8")))
+                pending += len(tables[-1][0])
+                if pending > max(most_pending, 2 * len(tables[0][0])):
+                    tables, pending = [add_up(tables)], 0
+            keys, counts = add_up(tables)
+            found = {"kind": [kind], "shard": [shard], "keys": [pack_keys(keys)], "counts": [pack(counts)]}
+            found |= {"total": [int(counts.sum())], "distinct": [int((counts > 0).sum())]}
+            above = ContextTree(keys, counts).evidence() if kind == _STEPS else pd.DataFrame(columns=["name", "zeros", "ones", "evidence"])
+            yield found | {"above": [above.to_dict("records")]}
+
+    return map_batches(
+        _in_order(pieces.filter(F.col("kind") != _TEXTS).select("kind", "shard", "block", "keys", "counts"), parts, "kind", "shard", "block"),
+        merge,
+        "kind int, shard int, keys binary, counts binary, total long, distinct long, "
+        "above array<struct<name: int, zeros: long, ones: long, evidence: double>>",
     )
-    above = weighed.filter("name is not null").groupBy("name").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "evidence")])
-    top = words.sparkSession.sparkContext.broadcast(TopLevels(above.toPandas()))
-
-    def finish(batches):
-        for batch in batches:
-            keys = batch.column("step").to_numpy()
-            deep = batch.column("deep").flatten().to_numpy(zero_copy_only=False).reshape(-1, 8)
-            yield {"step": keys, "score": top.value.log10(keys, deep)}
-
-    scored = map_batches(weighed.filter("step is not null").select("step", "deep"), finish, "step long, score double")
-    return dealt, steps.select("chunk", "step").join(scored, "step")
 
 
-def score_documents(documents: DataFrame, block_words: int = 500_000, chunk_words: int = 100_000) -> DataFrame:
+def score_documents(documents: DataFrame, block_bytes: int = 1 << 24) -> DataFrame:
     """Scores of every row of ``documents``, learned from those outside the held-out seventh.
 
     Returns ``doc_id, held_out`` (CRC-32 of the id, modulo 7, is 2),
     ``n_tokens`` and ``n_known`` (words and the text's end; known: met in
     training), ``train_tokens``, ``base_score`` (smoothed word frequencies),
     ``score`` (log10 probability by the context trees) and ``bits_per_byte`` (of UTF-8, the end included).
-    Languages are learned from the ``lang`` of training texts alone; a scored
-    text's own is told by its letters, and naming it costs the same for each.
-    Null texts count as empty: one end.  Repeated rows count each; with no
-    training text at all, every bit costs one bit.
+    Words are told apart by 64-bit hashes.  Null texts count as empty: one end.
+    Long texts are read whole, in slices that overlap.  Repeated rows count
+    each; with no training text at all, every bit costs one bit; an empty
+    table gives none.  Other columns are ignored.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
     held_out = id_remainder("doc_id", 7) == 2
-    texts = documents.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), F.col("text").cast("string"), "lang")
-    letters = count_letters(texts)
-    naming = math.log10(len(letters.log))
-    blocks = stored(_blocks(texts.drop("lang"), letters, block_words), "word-blocks")
-    own_words = blocks.filter("word is not null").select("block", "number", "word", "times")
-    words = stored(own_words.groupBy("word").agg(F.sum("times").alias("times")), "corpus-words")
-    total, distinct = words.filter("times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_distinct(F.expr(_PLAIN))).first()
+    texts = documents.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), F.col("text").cast("string"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = min(max(size // (4 * block_bytes), 24), 1 << 16)
+    pieces = stored(_read_blocks(texts, block_bytes, shards), "text-blocks")
+    tables = stored(_merge_shards(pieces, shards), "corpus-counts")
+    words = tables.filter(F.col("kind") == _WORDS)
+    total, distinct = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct")]).first()
+    sums = [F.sum(c).alias(c) for c in ("zeros", "ones", "evidence")]
+    above = tables.select(F.inline("above")).groupBy("name").agg(*sums)
+    short = documents.sparkSession.sparkContext.broadcast(ShortContexts(above.toPandas()))
     floor = math.log10(total + distinct + 1)
-    dealt, steps = _byte_scores(words, chunk_words)
-
-    def spell(group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        if group.empty:
-            return pd.DataFrame({"word": [], "times": [], "score": []})
-        known = known.sort_values("step")
-        keys, owner = steps_of(list(group["word"]))
-        scores = known["score"].to_numpy()[np.searchsorted(known["step"].to_numpy(), keys)]
-        n, plain = len(group), pd.factorize(np.array([w[DEPTH + 1 :] for w in group["word"]], object))[0]
-        times = np.bincount(plain, group["times"]).astype(np.int64)[plain]
-        return pd.DataFrame({"word": group["word"], "times": times, "score": np.bincount(owner, scores, n)})
-
-    scored = dealt.groupBy("chunk").cogroup(steps.groupBy("chunk")).applyInPandas(spell, "word binary, times long, score double")
-    pulled = own_words.select("block", "number", "word").join(scored, "word").drop("word")
-
-    def add_up(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        known = known.sort_values("number")
-        times, score = known["times"].to_numpy(), known["score"].to_numpy()
-        base = np.log10(times + 1.0) - floor
-        rows = []
-        for doc_id, held, size, packed in zip(texts["doc_id"], texts["held_out"], texts["size"], texts["words"]):
-            found, count = unpack_counts(packed)
-            points = float(count @ score[found]) - naming
-            bits = -points / math.log10(2) / size
-            rows.append((doc_id, held, int(count.sum()), int(count[times[found] > 0].sum()), total, float(count @ base[found]), points, bits))
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in layout.split(", ")]).astype({"doc_id": "Int64"})
-
-    layout = (
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
-        "score double, bits_per_byte double"
+
+    def answer(batches):
+        """The table of a shard comes first, then what each block asks of it."""
+        keys = values = None
+        for block, kind, wanted, counts in _rows(batches, "block", "kind", "keys", "counts"):
+            if block < 0:
+                keys, values = unpack_keys(wanted), unpack(counts, "<i8")
+                if kind == _STEPS:  # half of a double's digits do for a score
+                    values = ContextTree(keys, values).log10(short.value).astype(np.float32)
+                values = values.astype(np.float64)
+            else:
+                found = values[np.searchsorted(keys, unpack_keys(wanted))]
+                yield {"block": [block], "kind": [kind], "keys": [wanted], "values": [pack(found)]}
+
+    asked = pieces.filter(F.col("kind") != _TEXTS).select("kind", "shard", "block", "keys", "counts")
+    known = tables.select("kind", "shard", F.lit(-1).cast("long").alias("block"), "keys", "counts")
+    answers = map_batches(
+        _in_order(known.union(asked), shards, "kind", "shard", "block"), answer, "block long, kind int, keys binary, values binary"
     )
-    own_texts = blocks.filter("words is not null").select(
-        F.col("block").alias("of_block"), "doc_id", "held_out", "size", "words"
+
+    def score(batches):
+        rows = _rows(batches, "block", "kind", "keys", "values", "doc_ids", "held_out", "sizes", "texts")
+        for _, own in itertools.groupby(rows, key=lambda r: r[0]):
+            tables: tuple[list, list] = ([], [])
+            for _, kind, keys, values, ids, held, sizes, joined in own:  # the texts come last
+                if kind != _TEXTS:
+                    tables[kind].append((unpack_keys(keys), unpack(values, "<f8")))
+                    continue
+                raw = pa.decompress(joined, sum(sizes), "zstd", asbytes=True)
+                ends = list(itertools.accumulate(sizes))
+                yield _score_texts(ids, held, [raw[e - n : e] for e, n in zip(ends, sizes)], *tables)
+
+    def _score_texts(ids, held, raws, steps, words) -> dict:
+        steps = Lookup(*map(np.concatenate, zip(*steps)))
+        points = np.zeros(len(raws))
+        for numbers, starts, found in steps_of(raws):
+            np.add.at(points, numbers, np.add.reduceat(steps.find(found), starts))
+        times = _WordCounts(dict(itertools.chain(*[zip(k.tolist(), v.tolist()) for k, v in words])))
+        counts = [np.fromiter(map(times.__getitem__, [*r.split(), END]), float) for r in raws]
+        lengths = np.array([len(r) + 1 for r in raws])
+        return {
+            "doc_id": ids, "held_out": held, "n_tokens": list(map(len, counts)), "train_tokens": [total] * len(raws),
+            "n_known": [int((c > 0).sum()) for c in counts], "score": points,
+            "base_score": [float(np.log10(c + 1).sum() - floor * len(c)) for c in counts],
+            "bits_per_byte": -points / math.log10(2) / lengths,
+        }
+
+    nothing = ["doc_ids", "held_out", "sizes", "texts"]
+    whole = pieces.filter(F.col("kind") == _TEXTS).select("block", "kind", *nothing)
+    return map_batches(
+        _in_order(answers.unionByName(whole, allowMissingColumns=True), shards, "block", "kind"),
+        score,
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+        "score double, bits_per_byte double",
     )
-    return own_texts.groupBy("of_block").cogroup(pulled.groupBy("block")).applyInPandas(add_up, layout)
+
+
+class _WordCounts(dict):
+    """Training counts of words, hashed once each."""
+
+    def __init__(self, counts: dict[int, float]):
+        super().__init__()
+        self.counts = counts
+
+    def __missing__(self, word: bytes) -> float:
+        self[word] = found = self.counts[xxhash.xxh3_64_intdigest(word)]
+        return found
 
 
 def score_documents_job(spark: SparkSession, root: str) -> DataFrame:

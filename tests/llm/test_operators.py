@@ -1,9 +1,10 @@
 """Training-data operators on small made-up rows, against brute force, exact round trips or held-out rows."""
 
+import functools
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -222,11 +223,62 @@ def test_context_trees_give_probabilities_and_counts(spark):
         base = sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in own)
         assert rows[i].base_score == pytest.approx(base) and rows[i].n_known == sum(counts[w] > 0 for w in own)
         assert rows[i].train_tokens == total and rows[i].score < 0
-    # All possible bytes after one context have probabilities that add up to one.
-    keys, _ = context_trees.steps_of([b"\0" + context_trees.START + w for w in (b"river", b"stone", b"riven")])
-    deep, summary = context_trees.deep_estimates(np.array([keys[2] >> 8 << 8 | b for b in range(256)]), np.eye(256, dtype=int)[ord("v")] * 9)
-    log = context_trees.TopLevels(summary).log10(np.array([keys[2] >> 8 << 8 | b for b in range(256)]), deep)
-    assert (10**log).sum() == pytest.approx(1)
+    assert context_trees.score_documents(documents(spark, texts).limit(0)).count() == 0
+
+
+def tree_score(training, text):
+    """Log10 probability of ``text`` by a context tree built node by node."""
+    depth, counts = context_trees.DEPTH, Counter()
+
+    def decisions(raw):
+        whole = b"\n" * depth + raw + b"\r"
+        for at in range(depth, len(whole)):
+            for k in range(8):
+                yield whole[at - depth : at], (k, whole[at] >> (8 - k)), whole[at] >> (7 - k) & 1
+
+    for raw in training:
+        for context, node, bit in decisions(raw):
+            counts.update((context[depth - d :], node, bit) for d in range(depth + 1))
+    children = defaultdict(set)
+    for context, node, _ in counts:
+        if context:
+            children[context[1:], node].add(context)
+
+    @functools.cache
+    def weigh(context, node):
+        zeros, ones = counts[context, node, 0], counts[context, node, 1]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.log(math.pi) - math.lgamma(zeros + ones + 1)
+        if len(context) == depth:
+            return own, 1.0
+        both = np.logaddexp(own, sum(weigh(c, node)[0] for c in children[context, node])) - math.log(2)
+        return both, math.exp(own - math.log(2) - both)
+
+    def chance(whole, node, bit, d=0):
+        context = whole[depth - d :]
+        seen = counts[context, node, 0] + counts[context, node, 1]
+        if not seen:
+            return None
+        own, deeper = (counts[context, node, bit] + 0.5) / (seen + 1), chance(whole, node, bit, d + 1) if d < depth else None
+        share = weigh(context, node)[1]
+        return own if deeper is None else share * own + (1 - share) * deeper
+
+    return sum(math.log10(chance(*x) or 0.5) for x in decisions(text))
+
+
+def test_context_trees_equal_a_tree_built_node_by_node(spark, monkeypatch):
+    monkeypatch.setattr(context_trees, "_SLICE", 100)  # here only; texts on the workers are shorter than a slice
+    texts = ["The river runs", "the stone, the river", "", None, "rivers \u00e9t\u00e9 \x00", "stone stone", "a river of stones", "the river runs"]
+    raw = [(t or "").encode().lower() for t in texts]
+    training = [r for i, r in enumerate(raw) if zlib.crc32(str(i).encode()) % 7 != 2] + [b"no id here"]
+    expected = {i: tree_score(training, r) for i, r in enumerate(raw)} | {None: tree_score(training, b"no id here")}
+    for block_bytes in (50, 1 << 24):  # many blocks, and one
+        rows = context_trees.score_documents(documents(spark, texts), block_bytes).collect()
+        assert {r.doc_id: r.score for r in rows} == pytest.approx(expected, rel=1e-5)
+    long = [b"x" * 350, b"", b"short", b"y" * 99]  # longer than a slice
+    cut = np.concatenate([found for _, _, found in context_trees.steps_of(long)])
+    assert len(cut) == sum(map(len, long)) + len(long)
+    monkeypatch.setattr(context_trees, "_SLICE", 10_000)
+    assert np.array_equal(cut, np.concatenate([found for _, _, found in context_trees.steps_of(long)]))
 
 
 def test_context_trees_beat_word_frequencies_on_held_out_texts(spark):
