@@ -364,7 +364,7 @@ def _merge_shards(pieces: DataFrame, parts: int, most_pending: int = 4_000_000)
     )
 
 
-def score_documents(documents: DataFrame, block_bytes: int = 1 << 24) -> DataFrame:
+def score_documents(documents: DataFrame, block_bytes: int = 1 << 25) -> DataFrame:
     """Scores of every row of ``documents``, learned from those outside the held-out seventh.
 
     Returns ``doc_id, held_out`` (CRC-32 of the id, modulo 7, is 2),
@@ -379,7 +379,7 @@ def score_documents(documents: DataFrame, block_bytes: int = 1 << 24) -> DataFra
     held_out = id_remainder("doc_id", 7) == 2
     texts = documents.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), F.col("text").cast("string"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = min(max(size // (4 * block_bytes), 24), 1 << 16)
+    shards = min(max(size // (2 * block_bytes), 24), 1 << 16)
     pieces = stored(_read_blocks(texts, block_bytes, shards), "text-blocks")
     tables = stored(_merge_shards(pieces, shards), "corpus-counts")
     words = tables.filter(F.col("kind") == _WORDS)
@@ -402,7 +402,8 @@ def score_documents(documents: DataFrame, block_bytes: int = 1 << 24) -> DataFra
                 found = values[np.searchsorted(keys, unpack_keys(wanted))]
                 yield {"block": [block], "kind": [kind], "keys": [wanted], "values": [pack(found)]}
 
-    asked = pieces.filter(F.col("kind") != _TEXTS).select("kind", "shard", "block", "keys", "counts")
+    no_counts = F.lit(None).cast("binary").alias("counts")
+    asked = pieces.filter(F.col("kind") != _TEXTS).select("kind", "shard", "block", "keys", no_counts)
     known = tables.select("kind", "shard", F.lit(-1).cast("long").alias("block"), "keys", "counts")
     answers = map_batches(
         _in_order(known.union(asked), shards, "kind", "shard", "block"), answer, "block long, kind int, keys binary, values binary"
