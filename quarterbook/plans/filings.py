@@ -13,22 +13,30 @@ from quarterbook.tables import LEDGER_LINES, OPERATOR_REGISTRY, read_table, run_
 PERIOD = ["year", "quarter"]
 
 
-def account_amounts(lines: DataFrame) -> DataFrame:
-    """``operator_id, year, quarter, account, amount`` of every data line of accepted members."""
+def account_balances(lines: DataFrame) -> DataFrame:
+    """``archive, member, operator_id, year, quarter, account, opening, closing, amount`` of every data line of accepted members."""
     accepted = ledger.member_catalog_from_headers(lines).filter("accepted")
     columns = [*PERIOD, "delimiter", "operator_pos", "opening_pos", "closing_pos", "account_pos"]
     split = ledger.attach_layout(lines, accepted, columns).withColumn(
         "fields", ledger.split_fields(F.col("text"), F.col("delimiter"))
     )
     raw = [ledger.field_at(F.col("fields"), F.col(f"{c}_pos")).alias(f"{c}_raw") for c in ("operator", "opening", "closing", "account")]
-    return ledger.balance_delta(split.select(*PERIOD, *raw)).select(
+    return ledger.balance_delta(split.select(*ledger.MEMBER_KEY, *PERIOD, *raw)).select(
+        *ledger.MEMBER_KEY,
         ledger.operator_code(F.col("operator_raw")).alias("operator_id"),
         *[F.col(c).cast("smallint").alias(c) for c in PERIOD],
         ledger.operator_code(F.col("account_raw")).alias("account"),
+        "opening",
+        "closing",
         "amount",
     )
 
 
+def account_amounts(lines: DataFrame) -> DataFrame:
+    """``operator_id, year, quarter, account, amount`` of every data line of accepted members."""
+    return account_balances(lines).select("operator_id", *PERIOD, "account", "amount")
+
+
 def leaf_account_totals(amounts: DataFrame) -> DataFrame:
     """Totals per operator, quarter and account class, over leaf accounts and over all.
 
