@@ -36,7 +36,7 @@ from quarterbook.tables import read_table
 DEPTH = 6
 _BACK = 7  # steps are cut from numbers of eight bytes
 START, END = b"\n" * _BACK, b"\r"
-_SLICE = 1 << 22
+_SLICE = 1 << 21
 _LOG2 = math.log(2)
 _STEPS, _WORDS, _TEXTS = 0, 1, 2
 
@@ -72,28 +72,37 @@ def add_up(tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys, np.bincount(of, np.concatenate([c for _, c in tables]), len(keys)).astype(np.int64)
 
 
+def add_up_all(tables: Iterable[tuple[np.ndarray, np.ndarray]], most_pending: int = 4_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """As ``add_up``, for a stream of tables; only a few million keys wait at a time."""
+    held, pending = [], 0
+    for table in tables:
+        held.append(table)
+        pending += len(table[0])
+        if pending > max(most_pending, 2 * len(held[0][0])):
+            held, pending = [add_up(held)], 0
+    return add_up(held)
+
+
 class Lookup:
     """Values by key: most keys sit alone in a slot of their own, the others are searched for."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         order = np.argsort(keys)
         self.keys, self.values = keys[order], values[order]
-        bits = len(keys).bit_length() + 2
+        bits = len(keys).bit_length() + 1
         self.shift = np.uint64(64 - bits)
-        slots = self._slots(self.keys)
-        self.key_at = np.full(1 << bits, self.keys[0])
-        self.value_at = np.full(1 << bits, self.values[0])
-        self.key_at[slots], self.value_at[slots] = self.keys, self.values
+        self.place_at = np.zeros(1 << bits, np.int32)
+        self.place_at[self._slots(self.keys)] = np.arange(len(keys), dtype=np.int32)
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return (keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Values of keys that the table holds."""
-        slots = self._slots(keys)
-        found, others = self.value_at[slots], np.flatnonzero(self.key_at[slots] != keys)
-        found[others] = self.values[np.searchsorted(self.keys, keys[others])]
-        return found
+        places = self.place_at[self._slots(keys)]
+        others = np.flatnonzero(self.keys[places] != keys)
+        places[others] = np.searchsorted(self.keys, keys[others])
+        return self.values[places]
 
 
 # --- steps of texts --------------------------------------------------------------------------------------------------
@@ -287,19 +296,23 @@ def _read_blocks(texts: DataFrame, block_bytes: int, shards: int) -> DataFrame:
     names = [c.split()[0] for c in _PIECES.split(", ")]
 
     def rows_of(block: int, docs: list[tuple]) -> dict:
-        steps, words = [], Counter()
-        for held_out in (False, True):
-            own = [raw for _, held, raw in docs if held == held_out]
-            for _, _, found in steps_of(own):
-                keys, times = np.unique(found, return_counts=True)
-                steps.append((keys, times * (not held_out)))
+        own_texts = {held_out: [raw for _, held, raw in docs if held == held_out] for held_out in (False, True)}
+
+        def counted():
+            for held_out, own in own_texts.items():
+                for _, _, found in steps_of(own):
+                    steps, times = np.unique(found, return_counts=True)
+                    yield steps, times * (not held_out)
+
+        words = Counter()
+        for held_out, own in own_texts.items():
             for raw in own:
                 if held_out:
                     words.update(dict.fromkeys(raw.split(), 0))
                 else:
                     words.update(raw.split())
             words[END] += 0 if held_out else len(own)
-        keys, counts = add_up(steps)
+        keys, counts = add_up_all(counted())
         subtree = keys >> np.uint64(8) & np.uint64(0xFFFF)
         shard = (subtree * np.uint64(2654435761) >> np.uint64(12)) % np.uint64(shards)
         rows = [(block, _STEPS, *dealt, None, None, None, None) for dealt in _deal(keys, counts, shard.astype(np.int64))]
@@ -334,23 +347,20 @@ def _in_order(rows: DataFrame, parts: int, *keys: str) -> DataFrame:
 
 
 def _rows(batches, *columns: str) -> Iterator[tuple]:
+    """Rows one at a time: those of a batch are large."""
     for batch in batches:
-        yield from zip(*[batch.column(c).to_pylist() for c in columns])
+        own = [batch.column(c) for c in columns]
+        for at in range(batch.num_rows):
+            yield tuple(c[at].as_py() for c in own)
 
 
-def _merge_shards(pieces: DataFrame, parts: int, most_pending: int = 4_000_000) -> DataFrame:
+def _merge_shards(pieces: DataFrame, parts: int) -> DataFrame:
     """One table for each shard of steps and words, with what the short contexts and the totals need of it."""
 
     def merge(batches):
         rows = _rows(batches, "kind", "shard", "keys", "counts")
         for (kind, shard), own in itertools.groupby(rows, key=lambda r: r[:2]):
-            tables, pending = [], 0
-            for _, _, keys, counts in own:
-                tables.append((unpack_keys(keys), unpack(counts, "<i8")))
-                pending += len(tables[-1][0])
-                if pending > max(most_pending, 2 * len(tables[0][0])):
-                    tables, pending = [add_up(tables)], 0
-            keys, counts = add_up(tables)
+            keys, counts = add_up_all((unpack_keys(k), unpack(c, "<i8")) for _, _, k, c in own)
             found = {"kind": [kind], "shard": [shard], "keys": [pack_keys(keys)], "counts": [pack(counts)]}
             found |= {"total": [int(counts.sum())], "distinct": [int((counts > 0).sum())]}
             above = ContextTree(keys, counts).evidence() if kind == _STEPS else pd.DataFrame(columns=["name", "zeros", "ones", "evidence"])
