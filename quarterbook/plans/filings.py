@@ -17,11 +17,9 @@ def account_balances(lines: DataFrame) -> DataFrame:
     """``archive, member, operator_id, year, quarter, account, opening, closing, amount`` of every data line of accepted members."""
     accepted = ledger.member_catalog_from_headers(lines).filter("accepted")
     columns = [*PERIOD, "delimiter", "operator_pos", "opening_pos", "closing_pos", "account_pos"]
-    split = ledger.attach_layout(lines, accepted, columns).withColumn(
-        "fields", ledger.split_fields(F.col("text"), F.col("delimiter"))
-    )
-    raw = [ledger.field_at(F.col("fields"), F.col(f"{c}_pos")).alias(f"{c}_raw") for c in ("operator", "opening", "closing", "account")]
-    return ledger.balance_delta(split.select(*ledger.MEMBER_KEY, *PERIOD, *raw)).select(
+    joined = ledger.attach_layout(lines, accepted, columns)
+    raw = {f"{c}_raw": F.col(f"{c}_pos") for c in ("operator", "opening", "closing", "account")}
+    return ledger.balance_delta(ledger.pick_fields(joined, [*ledger.MEMBER_KEY, *PERIOD], raw)).select(
         *ledger.MEMBER_KEY,
         ledger.operator_code(F.col("operator_raw")).alias("operator_id"),
         *[F.col(c).cast("smallint").alias(c) for c in PERIOD],

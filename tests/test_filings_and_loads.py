@@ -66,3 +66,9 @@ def test_strict_load_refuses_a_table_with_an_offending_row(spark, tmp_path):
         strict.store_strictly(bad, "expenses", folder)
     assert spark.read.parquet(folder).count() == 1
     assert strict.strict_load({"expenses": bad}, str(tmp_path)) == [("expenses", False, 0, 2, 4)]
+
+
+def test_filters_do_not_repeat_the_split_of_a_line(spark, capsys):
+    lines = ledger(spark, ("1T2024.csv", ["d;7;46;0;10,00"]))
+    filings.leaf_account_totals(filings.account_amounts(lines)).explain()
+    assert capsys.readouterr().out.count(" split(text") == 1
