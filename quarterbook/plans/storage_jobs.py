@@ -37,26 +37,26 @@ def normalized_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     pos = {c: F.coalesce(F.array_position("names", c), F.lit(0)).cast("int") for c in CANONICAL_COLUMNS}
     layout = catalog.filter(F.col("delimiter").isNotNull()).select(
-        *ledger.MEMBER_KEY, "year", "quarter", "delimiter", "headers", *[p.alias(f"__{c}") for c, p in pos.items()]
+        *ledger.MEMBER_KEY, "year", "quarter", "delimiter", "headers", F.array(*pos.values()).alias("named")
     )
-    joined = ledger.attach_layout(lines, layout, ["year", "quarter", "delimiter", "headers", *[f"__{c}" for c in pos]])
-    fields = ledger.split_fields(F.col("text"), F.col("delimiter"))
-    named = F.array(*[F.col(f"__{c}") for c in pos])
-    others = F.filter(
-        F.transform(
-            fields,
-            lambda value, i: F.struct(
-                (i + 1).alias("field_no"), F.try_element_at("headers", i + 1).alias("header"), ledger.unquote(value).alias("value")
-            ),
+    joined = ledger.attach_layout(lines, layout, ["year", "quarter", "delimiter", "headers", "named"])
+    split = joined.withColumn("fields", ledger.split_fields(F.col("text"), F.col("delimiter")))
+    others = F.transform(
+        F.array_except(F.sequence(F.lit(1), F.size("fields")), F.col("named")),
+        lambda i: F.struct(
+            i.alias("field_no"),
+            F.try_element_at("headers", i).alias("header"),
+            ledger.unquote(F.try_element_at("fields", i)).alias("value"),
         ),
-        lambda field: ~F.array_contains(named, field["field_no"]),
     )
-    return joined.select(
+    named = {c: ledger.field_at(F.col("fields"), F.col("named")[i]) for i, c in enumerate(CANONICAL_COLUMNS)}
+    picked = ledger.compute_once(split, [*ledger.LINE_KEY, "year", "quarter"], {"others": others, **named})
+    return picked.select(
         *ledger.LINE_KEY,
         "year",
         "quarter",
-        F.when(F.size(others) > 0, F.to_json(others)).alias("other_fields"),
-        *[ledger.field_at(fields, F.col(f"__{c}")).alias(c) for c in CANONICAL_COLUMNS],
+        F.when(F.size("others") > 0, F.to_json("others")).alias("other_fields"),
+        *CANONICAL_COLUMNS,
     )
 
 

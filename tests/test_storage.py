@@ -5,8 +5,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from quarterbook.operators.ledger import member_catalog_from_headers
 from quarterbook.plans.ingest import consolidate
-from quarterbook.plans.storage_jobs import StopRequested, append_quarter, resumable_consolidate
+from quarterbook.plans.storage_jobs import StopRequested, append_quarter, normalized_lines, resumable_consolidate
 from quarterbook.sinks.files import list_dirs
 from quarterbook.sinks import tables
 from tests.test_ledger import LINE_SCHEMA, odd_lines
@@ -66,3 +67,10 @@ def test_resumable_ingest_survives_stops(spark, scratch):
     late = lines.filter("line_no < 3").withColumn("archive", F.concat(F.lit("late/"), "archive"))
     grown = resumable_consolidate(spark, lines.unionByName(late), scratch, members_per_batch=2)
     assert grown.count() == len(expected) + consolidate(late).rows.count() > len(expected)
+
+
+def test_period_folders_split_each_line_once(spark, capsys):
+    lines = spark.createDataFrame(odd_lines(), LINE_SCHEMA)
+    rows = normalized_lines(lines, member_catalog_from_headers(lines))
+    rows.explain()
+    assert capsys.readouterr().out.count(" split(text") == 1
