@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.executors import ship_package
 from quarterbook.functions.text import strip_white
+from quarterbook.operators.joins import join_dimension
 from quarterbook.plans.warehouse import load_registry
-from quarterbook.tables import OPERATOR_REGISTRY, PUBLISHED_SUMMARIES, read_table
+from quarterbook.tables import OPERATOR_REGISTRY, PUBLISHED_SUMMARIES, read_table, shared_folder
+
+
+def _merged() -> list[Column]:
+    """How the operators behind several names or states add up."""
+    return [F.sum("candidates").alias("candidates"), F.min("operator_id").alias("operator_id")]
 
 
 def name_words(name: str | None) -> list[str]:
@@ -22,24 +29,49 @@ def name_words(name: str | None) -> list[str]:
 
 
 def similar_sets(asked: DataFrame, known: DataFrame, least: float) -> DataFrame:
-    """Pairs ``asked, known`` of word sets (column ``words``) that share ``least`` or more of their words.
-
-    Two such sets have a word in common among the first few of each, in any
-    order that both follow; rare words come first, so that common ones
-    (``SAUDE``, ``LTDA``) hardly ever pair sets.
+    """For each word set of ``asked``, how many of ``known`` are how similar to it, by state.
+
+    ``known`` holds ``words, state, candidates, operator_id``; the result holds
+    ``asked, similarity, state, candidates, operator_id`` for sets that share
+    ``least`` or more of their words.  Two such sets have a word in common among
+    the first few of each, in any order that both follow; rare words come first.
+    A pair is compared at the first word that it has in common there, and counted
+    at once, so that no list of pairs is ever kept.
     """
-    spelled = known.select("words", F.explode("words").alias("word"))
-    frequency = spelled.groupBy("word").agg(F.count("*").alias("sets"))
+    names = known.select("words").distinct()
+    frequency = names.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("sets"))
 
     def first_words(sets: DataFrame, name: str) -> DataFrame:
         rare_first = F.sort_array(F.collect_list(F.struct(F.coalesce("sets", F.lit(0)).alias("sets"), "word")))
-        ranked = sets.select("words", F.explode("words").alias("word")).join(frequency, "word", "left").groupBy("words").agg(rare_first.alias("ranked"))
+        ranked = sets.select("words", F.explode("words").alias("word")).join(frequency, "word", "left").groupBy("words").agg(rare_first["word"].alias("ranked"))
         needed = F.size("ranked") - F.ceil(F.size("ranked") * F.lit(least)) + 1
-        return ranked.select(F.col("words").alias(name), F.explode(F.slice("ranked", F.lit(1), needed.cast("int"))).alias("w")).select(name, "w.word")
+        first = ranked.select("words", F.slice("ranked", F.lit(1), needed.cast("int")).alias(f"{name}_first"))
+        return first.select(F.col("words").alias(name), f"{name}_first", F.explode(f"{name}_first").alias("word"))
+
+    spread = first_words(asked, "asked").repartition(4 * asked.sparkSession.sparkContext.defaultParallelism, "asked", "word")
+    carried = first_words(names, "known").join(known.withColumnRenamed("words", "known"), "known")
+    pairs = join_dimension(spread, carried, ["word"], "inner", spread=F.col("asked")).filter(
+        F.col("word") == F.array_intersect("asked_first", "known_first")[0]
+    )
+    shared = F.size(F.array_intersect("asked", "known"))
+    similarity = shared / (F.size("asked") + F.size("known") - shared)
+    alike = pairs.select("asked", similarity.alias("similarity"), "state", "candidates", "operator_id").filter(F.col("similarity") >= least)
+    return alike.groupBy("asked", "similarity", "state").agg(*_merged())
+
 
-    pairs = first_words(asked, "asked").join(first_words(known, "known"), "word").select("asked", "known").distinct()
-    similarity = F.size(F.array_intersect("asked", "known")) / F.size(F.array_union("asked", "known"))
-    return pairs.withColumn("similarity", similarity).filter(F.col("similarity") >= least)
+def most_similar_sets(asked: DataFrame, known: DataFrame, least: float) -> DataFrame:
+    """The rows of ``similar_sets`` with each asked set's highest similarity.
+
+    Equal sets are looked for first and only sets without any go on to a lower
+    similarity, at which common words pair many more of them.
+    """
+    found = []
+    for level in (1.0, (1 + least) / 2, least):
+        tallied = similar_sets(asked, known, level)
+        highest = F.max("similarity").over(Window.partitionBy("asked"))
+        found.append(tallied.withColumn("most", highest).filter("similarity = most").drop("most").checkpoint())
+        asked = asked.join(found[-1].select(F.col("asked").alias("words")), "words", "left_anti").checkpoint()
+    return functools.reduce(DataFrame.unionByName, found)
 
 
 def link_summaries(summaries: DataFrame, registry: DataFrame, least: float = 0.5) -> DataFrame:
@@ -50,6 +82,7 @@ def link_summaries(summaries: DataFrame, registry: DataFrame, least: float = 0.5
     compared once, however many rows or operators carry them.
     """
     ship_package(summaries.sparkSession)
+    shared_folder(summaries.sparkSession)
 
     @F.pandas_udf("array<string>")
     def words(names: pd.Series) -> pd.Series:
@@ -57,14 +90,10 @@ def link_summaries(summaries: DataFrame, registry: DataFrame, least: float = 0.5
 
     rows = summaries.select("line_id", words("razao_social").alias("asked"), F.upper(strip_white(F.col("uf"))).alias("state"))
     operators = registry.select(words("legal_name").alias("known"), "state", "operator_id")
-    carried = operators.groupBy("known", "state").agg(F.count("*").alias("candidates"), F.min("operator_id").alias("operator_id"))
-    asked, known = (df.select(F.col(c).alias("words")).distinct() for df, c in ((rows, "asked"), (carried, "known")))
-    pairs = similar_sets(asked, known, least)
-    best = pairs.withColumn("most", F.max("similarity").over(Window.partitionBy("asked"))).filter("similarity = most").drop("most")
-    found = best.join(carried, "known")
-    merged = [F.sum("candidates").alias("candidates"), F.min("operator_id").alias("operator_id")]
-    anywhere = found.groupBy("asked").agg(F.max("similarity").alias("similarity"), *merged)
-    in_state = found.filter("state is not null").groupBy("asked", "state").agg(*merged)
+    carried = operators.groupBy(F.col("known").alias("words"), "state").agg(F.count("*").alias("candidates"), F.min("operator_id").alias("operator_id"))
+    found = most_similar_sets(rows.select(F.col("asked").alias("words")).distinct().checkpoint(), carried.checkpoint(), least)
+    anywhere = found.groupBy("asked").agg(F.max("similarity").alias("similarity"), *_merged())
+    in_state = found.filter("state is not null").groupBy("asked", "state").agg(*_merged())
     in_state = in_state.withColumnsRenamed({"candidates": "near", "operator_id": "near_id"})
     linked = rows.join(anywhere, "asked", "left").join(in_state, ["asked", "state"], "left")
     candidates = F.coalesce("near", "candidates", F.lit(0)).cast("bigint")
