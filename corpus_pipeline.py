@@ -16,7 +16,7 @@ from quarterbook.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, whose language can't be told; fill missing languages of the others."""
+    """Drop documents without a letter, whose language can't be told; fill missing languages of the others, by which they are packed."""
     return language.keep_identified(docs)
 
 
@@ -36,8 +36,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2048 tokens."""
-    return packing.pack_documents(docs, packing.tokenizer_definition("byte_bpe_50k.json"))
+    """Tokenise the documents and pack them into sequences of 2048 tokens, each of one language."""
+    return packing.pack_documents(docs, packing.tokenizer_definition("byte_bpe_50k.json"), apart="lang")
 
 
 STAGES = [

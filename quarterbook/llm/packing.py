@@ -100,33 +100,39 @@ def _token_ids(definition: str) -> TokenIds:
     return TokenIds(definition)
 
 
-def tokenized_pieces(documents: DataFrame, definition: str, length: int = 2048, separator: int = 0) -> DataFrame:
+def tokenized_pieces(
+    documents: DataFrame, definition: str, length: int = 2048, separator: int = 0, apart: str | None = None
+) -> DataFrame:
     """One row per piece of each document: its place in the document's ids and their CRC-32.
 
+    The text column ``apart``, if named, comes with each piece.
+
     A null text counts as empty and gives the separator alone.  A document of
     more than ``length`` ids is cut into full pieces, the first one shorter
     where the ids don't divide evenly.
     """
     tokenizer_json = documents.sparkSession.sparkContext.broadcast(definition)
     end = np.asarray([separator], dtype="<u4").tobytes()
+    more = [apart] if apart else []
 
     def work(batches):
         encode = _token_ids(tokenizer_json.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            for doc_id, text, *kept in zip(*[c.to_pylist() for c in batch.columns]):
                 ids = encode(text or "") + end
                 total = len(ids) // 4
                 cut = total % length or min(total, length)
                 bounds = [0, *range(cut, total + 1, length)]
                 rows += [
-                    (doc_id, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b]))
+                    (doc_id, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b]), *kept)
                     for k, (a, b) in enumerate(zip(bounds, bounds[1:]))
                 ]
-            names = ("doc_id", "piece", "start", "length", "ids_crc32")
+            names = ("doc_id", "piece", "start", "length", "ids_crc32", *more)
             yield dict(zip(names, zip(*rows))) if rows else dict.fromkeys(names, [])
 
-    return map_batches(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), work, PIECES)
+    read = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *[F.col(c).cast("string") for c in more])
+    return map_batches(read, work, ", ".join([PIECES, *[f"`{c}` string" for c in more]]))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +163,12 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 
 def pack(
-    items: DataFrame, capacity: int = 2048, nearly_full: int = 2040, group_rows: int = 100_000, fan_in: int = 8
+    items: DataFrame,
+    capacity: int = 2048,
+    nearly_full: int = 2040,
+    group_rows: int = 100_000,
+    fan_in: int = 8,
+    apart: str | None = None,
 ) -> DataFrame:
     """Pack rows of ``item`` (unique long) and ``length`` (1 to ``capacity``) into bins.
 
@@ -166,8 +177,10 @@ def pack(
     are items of the next round, which has ``fan_in`` times fewer groups, but
     never larger ones.  Rounds end with a single group, or when a round no
     longer combines anything to speak of (as when every item exceeds half).
+    Items that differ in the text column ``apart``, if named, share no bin.
     """
     ship_package(items.sparkSession)
+    more = [apart] if apart else []
 
     def fill(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("item")
@@ -178,15 +191,16 @@ def pack(
         np.minimum.at(names, bins, group["item"].to_numpy())
         return pd.DataFrame(
             {"item": group["item"].to_numpy(), "bin": names[bins], "place": offsets, "filled": filled[bins]}
+            | {c: group[c].to_numpy() for c in more}
         )
 
     placed = None
-    remaining, rows = items.select("item", "length"), items.count()
+    remaining, rows = items.select("item", "length", *more), items.count()
     groups = -(-rows // group_rows)
     while True:
         packed = stored(
-            remaining.groupBy(F.pmod(F.xxhash64("item"), F.lit(max(groups, 1))).alias("group_no"))
-            .applyInPandas(fill, "item long, bin long, place long, filled long"),
+            remaining.groupBy(*more, F.pmod(F.xxhash64("item"), F.lit(max(groups, 1))).alias("group_no"))
+            .applyInPandas(fill, ", ".join(["item long, bin long, place long, filled long", *[f"`{c}` string" for c in more]])),
             "packing-round",
         )
         step = packed.select("item", "bin", "place")
@@ -201,7 +215,7 @@ def pack(
             )
         remaining = (
             packed.filter((F.col("item") == F.col("bin")) & (F.col("filled") < nearly_full))
-            .select("item", F.col("filled").alias("length"))
+            .select("item", F.col("filled").alias("length"), *more)
         )
         left = remaining.count()
         if groups <= 1 or left == 0 or left > 0.98 * rows:
@@ -209,20 +223,21 @@ def pack(
         groups, rows = max(-(-groups // fan_in), -(-left // group_rows)), left
 
 
-def pack_documents(documents: DataFrame, definition: str, length: int = 2048) -> DataFrame:
+def pack_documents(documents: DataFrame, definition: str, length: int = 2048, apart: str | None = None) -> DataFrame:
     """Pack every document into sequences of at most ``length`` tokens.
 
     Returns one row per piece: ``doc_id, piece, start, length, ids_crc32,
     sequence_id, offset``.  Null texts are empty documents (a separator only),
     repeated rows are packed each on their own, null ids are kept, other
-    columns are ignored, and no documents give no rows.
+    columns are ignored, and no documents give no rows.  Documents that differ
+    in the column ``apart``, if named, share no sequence.
     """
     pieces = stored(
-        tokenized_pieces(documents, definition, length).withColumn("item", F.monotonically_increasing_id()),
+        tokenized_pieces(documents, definition, length, apart=apart).withColumn("item", F.monotonically_increasing_id()),
         "token-pieces",
     )
     return (
-        pieces.join(pack(pieces, length), "item")
+        pieces.join(pack(pieces, length, apart=apart), "item")
         .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
     )
 

@@ -28,3 +28,12 @@ def test_pipeline_on_empty_tables(spark, scratch):
     none.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_identified_languages_decide_what_shares_a_sequence(spark, scratch):
+    langs = ["x" if i % 2 else "y" for i in range(60)]  # two made-up languages; a sixth of the texts is unlabelled
+    texts = [" ".join(f"{'zug baum' if lang == 'x' else 'ola casa'} {prose(i, 3)}" for _ in range(3)) for i, lang in enumerate(langs)]
+    packed = corpus_pipeline.run(spark, tables(spark, scratch, texts, [lang if i < 50 else None for i, lang in enumerate(langs)]))
+    rows = packed.filter("doc_id is not null").collect()
+    assert {r.doc_id for r in rows} >= {50, 51}
+    assert len({r.sequence_id for r in rows}) == len({(r.sequence_id, langs[r.doc_id]) for r in rows}) == 2
