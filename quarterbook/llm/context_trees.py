@@ -64,12 +64,20 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed, "<u8"), dtype=np.uint64)
 
 
-def add_up(tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """One table of ascending keys and counts from several."""
+def add_up(tables: list[tuple[np.ndarray, np.ndarray]], at_once: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
+    """One table of ascending keys and counts from several such tables.
+
+    One range of keys is added up after another, so that sorting them needs little memory.
+    """
     if len(tables) == 1:
         return tables[0]
-    keys, of = np.unique(np.concatenate([k for k, _ in tables]), return_inverse=True)
-    return keys, np.bincount(of, np.concatenate([c for _, c in tables]), len(keys)).astype(np.int64)
+    cuts = max((keys for keys, _ in tables), key=len)[at_once::at_once]
+    ranges = zip(*[zip(np.split(keys, at := np.searchsorted(keys, cuts)), np.split(counts, at)) for keys, counts in tables])
+    added = []
+    for own in ranges:
+        keys, of = np.unique(np.concatenate([k for k, _ in own]), return_inverse=True)
+        added.append((keys, np.bincount(of, np.concatenate([c for _, c in own]), len(keys)).astype(np.int64)))
+    return tuple(map(np.concatenate, zip(*added)))
 
 
 def add_up_all(tables: Iterable[tuple[np.ndarray, np.ndarray]], most_pending: int = 4_000_000) -> tuple[np.ndarray, np.ndarray]:
@@ -304,6 +312,11 @@ def _read_blocks(texts: DataFrame, block_bytes: int, shards: int) -> DataFrame:
                     steps, times = np.unique(found, return_counts=True)
                     yield steps, times * (not held_out)
 
+        keys, counts = add_up_all(counted())
+        subtree = keys >> np.uint64(8) & np.uint64(0xFFFF)
+        shard = (subtree * np.uint64(2654435761) >> np.uint64(12)) % np.uint64(shards)
+        rows = [(block, _STEPS, *dealt, None, None, None, None) for dealt in _deal(keys, counts, shard.astype(np.int64))]
+        keys = counts = subtree = shard = None  # words need the room
         words = Counter()
         for held_out, own in own_texts.items():
             for raw in own:
@@ -312,10 +325,6 @@ def _read_blocks(texts: DataFrame, block_bytes: int, shards: int) -> DataFrame:
                 else:
                     words.update(raw.split())
             words[END] += 0 if held_out else len(own)
-        keys, counts = add_up_all(counted())
-        subtree = keys >> np.uint64(8) & np.uint64(0xFFFF)
-        shard = (subtree * np.uint64(2654435761) >> np.uint64(12)) % np.uint64(shards)
-        rows = [(block, _STEPS, *dealt, None, None, None, None) for dealt in _deal(keys, counts, shard.astype(np.int64))]
         keys, of = np.unique(_hashes(words, len(words)), return_inverse=True)
         counts = np.bincount(of, np.fromiter(words.values(), np.int64, len(words)), len(keys)).astype(np.int64)
         shard = ((keys >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)

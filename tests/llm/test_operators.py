@@ -3,6 +3,7 @@
 import functools
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -265,6 +266,19 @@ def tree_score(training, text):
     return sum(math.log10(chance(*x) or 0.5) for x in decisions(text))
 
 
+def test_tables_are_added_up_in_little_memory():
+    keys = np.arange(2_000_000, dtype=np.uint64)
+    tables = [(keys[::2], np.ones(1_000_000, np.int64)), (keys, np.full(2_000_000, 2)), (keys[:0], np.zeros(0, np.int64))]
+    tracemalloc.start()
+    try:
+        found, counts = context_trees.add_up(tables)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (found == keys).all() and (counts == np.where(keys % 2 == 0, 3, 2)).all()
+    assert peak < 90e6  # the sum takes 32 MB, and its parts as much again
+
+
 def test_context_trees_equal_a_tree_built_node_by_node(spark, monkeypatch):
     monkeypatch.setattr(context_trees, "_SLICE", 100)  # here only; texts on the workers are shorter than a slice
     texts = ["The river runs", "the stone, the river", "", None, "rivers \u00e9t\u00e9 \x00", "stone stone", "a river of stones", "the river runs"]
