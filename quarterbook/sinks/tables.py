@@ -58,6 +58,15 @@ def write_fact_batch(df: DataFrame, path: str, mode: str = "append", check: bool
     df.select(*FACT_SCHEMA.fieldNames()).write.mode(mode).partitionBy("year", "quarter").parquet(path)
 
 
+def in_even_tasks(df: DataFrame, *key: str) -> DataFrame:
+    """Deal rows by ``key``, which should be unique, to tasks of bounded size, however large the table.
+
+    A partitioned write sorts all rows of a task, so its memory follows the
+    largest task.  Adaptive execution sets the number of tasks by the size of the rows.
+    """
+    return df.hint("rebalance", *key)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a period-partitioned table back with its declared types."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -24,7 +24,7 @@ from quarterbook.operators.joins import join_dimension
 from quarterbook.operators.keys import assign_row_ids
 from quarterbook.plans import warehouse
 from quarterbook.sinks.files import is_file, list_dirs
-from quarterbook.sinks.tables import EXPENSE_ROW_SCHEMA, FACT_SCHEMA
+from quarterbook.sinks.tables import EXPENSE_ROW_SCHEMA, FACT_SCHEMA, in_even_tasks
 from quarterbook.tables import EXPENSE_EXPORTS, LEDGER_LINES, run_folder
 
 LEDGER_SCHEMA = schema("line_id bigint, archive string, member string, line_no int, line string")
@@ -77,9 +77,8 @@ class LedgerStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         arrived = batch.select(*ledger.LINE_KEY, "line").withColumn("arrival", F.lit(batch_id).cast("bigint"))
-        arrived.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{self.landing}/batch_id={batch_id}"
-        )
+        bucketed = in_even_tasks(arrived.withColumn("bucket", self._bucket()), *ledger.LINE_KEY)
+        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.landing}/batch_id={batch_id}")
         fresh = self._landed(spark, [f"{self.landing}/batch_id={batch_id}"])
         fresh.filter(F.col("line_no") == 1).write.mode("overwrite").parquet(f"{self.headers}/batch_id={batch_id}")
         headers = _read_batches(spark, self.headers, self.LANDING_SCHEMA, before=batch_id + 1)
