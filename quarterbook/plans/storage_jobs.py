@@ -166,7 +166,7 @@ def stage_new_members(spark: SparkSession, lines: DataFrame, folder: str, member
     dealt = join_dimension(
         lines.select(*ledger.LINE_KEY, "line"), spark.read.parquet(f"{temporary}/members"), ledger.MEMBER_KEY, "inner", spread=F.col("line_no")
     )
-    dealt.write.partitionBy("batch").parquet(f"{temporary}/lines")
+    tables.in_even_tasks(dealt, *ledger.LINE_KEY).write.partitionBy("batch").parquet(f"{temporary}/lines")
     rename(spark, temporary, f"{folder}/staged/{uuid.uuid4().hex}")
 
 

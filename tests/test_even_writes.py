@@ -4,6 +4,7 @@ import glob
 
 import pytest
 
+from quarterbook.plans.storage_jobs import resumable_consolidate
 from quarterbook.streaming.ingest import LEDGER_SCHEMA, stream_ledger_ingest
 
 
@@ -29,3 +30,8 @@ def lines(spark, scratch):
 def test_landed_lines_of_a_stream(spark, scratch, lines, small_tasks):
     assert stream_ledger_ingest(spark, f"{scratch}/lines", f"{scratch}/out").count() == 19_999
     assert len(glob.glob(f"{scratch}/out/landing/batch_id=0/bucket=*/part-*")) > 1
+
+
+def test_staged_lines_of_a_resumable_ingest(spark, scratch, lines, small_tasks):
+    assert resumable_consolidate(spark, lines, f"{scratch}/out").count() == 19_999
+    assert len(glob.glob(f"{scratch}/out/staged/*/lines/batch=0/part-*")) > 1
