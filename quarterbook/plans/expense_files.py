@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.plans.warehouse import AMOUNT_READERS, Load, typed_expenses
 from quarterbook.schemas import schema
-from quarterbook.sinks.tables import read_partitioned
+from quarterbook.sinks.tables import in_even_tasks, read_partitioned
 from quarterbook.sources.delimited import read_staging
 
 # Columns of an expense file by position, under the names that the typed load reads.
@@ -62,6 +62,6 @@ def load_expense_files(
     Rejected rows go to ``out/rejected``.  See ``read_expense_files``.
     """
     load = read_expense_files(spark, folder, number_formats, default_format)
-    load.accepted.write.mode("overwrite").partitionBy("year", "quarter").parquet(f"{out}/expenses")
+    in_even_tasks(load.accepted, "row_id").write.mode("overwrite").partitionBy("year", "quarter").parquet(f"{out}/expenses")
     load.rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     return read_partitioned(spark, f"{out}/expenses", FILE_FACT_SCHEMA)

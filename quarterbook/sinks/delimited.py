@@ -87,5 +87,5 @@ def write_single_csv(
     target = qualified(spark, path)
     staged = f"{target}.parts"
     body.select("value").write.mode("overwrite").option("lineSep", "\n").text(staged)
-    join_text_parts(spark, header, staged, target)
+    join_text_parts(spark, header, {target: staged})
     return path

@@ -4,6 +4,7 @@ import glob
 
 import pytest
 
+from quarterbook.plans.expense_files import load_expense_files
 from quarterbook.plans.storage_jobs import resumable_consolidate
 from quarterbook.streaming.ingest import LEDGER_SCHEMA, stream_ledger_ingest
 
@@ -35,3 +36,10 @@ def test_landed_lines_of_a_stream(spark, scratch, lines, small_tasks):
 def test_staged_lines_of_a_resumable_ingest(spark, scratch, lines, small_tasks):
     assert resumable_consolidate(spark, lines, f"{scratch}/out").count() == 19_999
     assert len(glob.glob(f"{scratch}/out/staged/*/lines/batch=0/part-*")) > 1
+
+
+def test_rows_of_expense_files(spark, scratch, small_tasks):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("id cnpj", "'Nome' razao", "1 trimestre", "2024 ano", "'1,50' valor", "'False' suspeito")
+    rows.write.option("sep", ";").option("header", True).csv(f"{scratch}/files")
+    assert load_expense_files(spark, f"{scratch}/files", f"{scratch}/out").count() == 20_000
+    assert len(glob.glob(f"{scratch}/out/expenses/year=2024/quarter=1/part-*")) > 1
