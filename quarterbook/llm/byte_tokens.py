@@ -2,7 +2,9 @@
 
 Most pieces of a text are tokens of the vocabulary as they stand: a minimal
 perfect hash finds those in one step.  The others start as single bytes, linked
-to their neighbours, and a heap names the next pair to merge.
+to their neighbours, and a heap names the next pair to merge.  Short pieces have
+too few pairs for a heap to pay: their lowest pairs are found and merged side by
+side, for many pieces at once.
 """
 
 from __future__ import annotations
@@ -36,6 +38,10 @@ _KEYS_PER_BUCKET = 3
 _TRIES = 1 << 16
 _PLACE_BITS = 36
 _PLACES = (1 << _PLACE_BITS) - 1
+# Stands for the rank of neighbours that don't merge; above all ranks.
+_APART = 1 << 26
+# Pieces of more bytes than this have a heap of their own.
+_SHORT = 32
 
 
 class PerfectHash:
@@ -143,6 +149,25 @@ class ByteTokens:
         self.pattern, self.remembered, self.known = regex.compile(SPLIT_PATTERN), remembered, {}
         self.ranks = JoinedRanks(self)
         self.pairs = np.array(self.lookup([bytes(p) for p in itertools.product(range(256), repeat=2)]))
+        self.bytes = np.array(self.lookup([bytes([b]) for b in range(256)]))
+        self._index_joins()
+
+    def _index_joins(self) -> None:
+        """List, in order, all pairs of tokens that make a token, and its rank."""
+        rank_of = dict(zip(self.tokens, self.ids))
+        joins = sorted(
+            (rank_of[t[:cut]] << 32 | rank_of[t[cut:]], rank)
+            for t, rank in rank_of.items()
+            for cut in range(1, len(t))
+            if t[:cut] in rank_of and t[cut:] in rank_of
+        )
+        self.join_keys, self.join_ranks = np.array([*joins, (1 << 62, _APART)], np.int64).T.copy()
+
+    def joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each two tokens joined, ``_APART`` if they don't merge."""
+        keys = left << 32 | right
+        at = np.searchsorted(self.join_keys, keys)
+        return np.where(self.join_keys[at] == keys, self.join_ranks[at], _APART)
 
     def lookup(self, pieces: list[bytes]) -> list[int]:
         """The id of each piece that is a token as it stands, -1 for the others."""
@@ -151,6 +176,46 @@ class ByteTokens:
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Ids, as bytes, of non-empty pieces that are no tokens themselves."""
+        short = [p for p in pieces if len(p) <= _SHORT]
+        long = [p for p in pieces if len(p) > _SHORT]
+        found = dict(zip(short, self._merge_short(short))) | dict(zip(long, self._merge_long(long)))
+        return [found[p] for p in pieces]
+
+    def _merge_short(self, pieces: list[bytes]) -> list[bytes]:
+        """Merge the leftmost pair of the lowest rank of every piece, again and again until none can."""
+        found = [b""] * len(pieces)
+        if not pieces:
+            return found
+        token = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
+        size, number = np.array(list(map(len, pieces))), np.arange(len(pieces))
+        end = np.cumsum(size)
+        # The rank of each token joined with the next of its piece.
+        rank = np.append(self.joined(token[:-1], token[1:]), _APART)
+        rank[end - 1] = _APART
+        while len(number):
+            start = end - size
+            lowest = np.minimum.reduceat(rank << _PLACE_BITS | np.arange(len(rank)), start)
+            at, merged = lowest & _PLACES, lowest >> _PLACE_BITS
+            going = merged < _APART
+            stays = np.repeat(going, size)
+            ids = token[~stays].astype("<u4").tobytes()
+            stops = np.cumsum(size[~going] * 4).tolist()
+            for n, a, b in zip(number[~going].tolist(), [0, *stops], stops):
+                found[n] = ids[a:b]
+            at, start, number, size = at[going], start[going], number[going], size[going] - 1
+            token[at] = merged[going]
+            stays[at + 1] = False
+            # The token after the merged one takes its pair along, so only the merged one's pairs are new.
+            token, rank, end = token[stays], rank[stays], np.cumsum(size)
+            first = end - size
+            at += first - start
+            rank[at] = _APART
+            left = np.concatenate([at[at > first] - 1, at[at < end - 1]])
+            rank[left] = self.joined(token[left], token[left + 1])
+        return found
+
+    def _merge_long(self, pieces: list[bytes]) -> list[bytes]:
+        """As ``_merge_short``, with a heap for each piece."""
         if not pieces:
             return []
         joined = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64)
@@ -210,14 +275,15 @@ class ByteTokens:
         if len(self.known) > self.remembered:
             self.known = {}
         known = self.known
-        new = list({r for runs in split for r in runs if r not in known})
+        ready = [list(map(known.get, runs)) for runs in split]
+        new = list({r for runs, ids in zip(split, ready) for r, i in zip(runs, ids) if i is None})
         pieces = [[p.encode() for p in self.pattern.findall(r)] for r in new]
         distinct = list({p for own in pieces for p in own})
         found = {p: i.to_bytes(4, "little") for p, i in zip(distinct, self.lookup(distinct)) if i >= 0}
         missed = [p for p in distinct if p not in found]
         found.update(zip(missed, self.merge(missed)))
         known.update((r, found[own[0]] if len(own) == 1 else b"".join([found[p] for p in own])) for r, own in zip(new, pieces))
-        return [b"".join([known[r] for r in runs]) for runs in split]
+        return [b"".join([known[r] if i is None else i for r, i in zip(runs, ids)]) for runs, ids in zip(split, ready)]
 
     def decode(self, ids: bytes) -> bytes:
         named = self.named

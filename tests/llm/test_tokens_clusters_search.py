@@ -59,6 +59,18 @@ def test_byte_tokens_equal_the_library_and_round_trip(spark):
     assert byte_tokens.encode_texts(documents(spark, []), ranks).count() == 0
 
 
+def test_short_pieces_merge_side_by_side_as_on_heaps():
+    vocabulary = byte_tokens.ByteTokens(tokenizer_definition("byte_bpe_multi_50k.tiktoken"))
+    rng = random.Random(4)
+    # Made up: words run together, repeated letters, and bytes that are no text.
+    pieces = [rng.choice(WORDS).encode()[:9] + rng.choice(WORDS).encode() for _ in range(300)]
+    pieces += [b"a" * n for n in range(1, 33)] + [rng.randbytes(rng.randrange(1, 33)) for _ in range(300)]
+    assert vocabulary._merge_short(pieces) == vocabulary._merge_long(pieces)
+    mixed = [b"ab" * 40, *pieces[:3], b"x" * 33, pieces[0]]
+    assert vocabulary.merge(mixed) == vocabulary._merge_long(mixed)
+    assert vocabulary.merge([]) == []
+
+
 def plain_clusters(points, seeds, rounds):
     """Compare every vector with every centroid, in Python integers where it matters."""
     middle = points[seeds].copy()
