@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterbook.operators.ledger import MEMBER_KEY
-from quarterbook.plans.filings import PERIOD, account_amounts, account_balances, leaf_account_totals
+from quarterbook.plans.filings import PERIOD, account_amounts, account_balances, dealt, leaf_account_totals, line_tasks
 from quarterbook.plans.warehouse import load_registry
 from quarterbook.tables import LEDGER_LINES, OPERATOR_REGISTRY, read_table, run_folder, stored_rows
 
@@ -24,18 +24,19 @@ def _whole_sum(column: str, counted: Column) -> Column:
     return F.when(missing == 0, F.coalesce(F.sum(F.when(counted, F.col(column))), F.lit(0))).cast(MONEY)
 
 
-def balance_continuity(balances: DataFrame) -> DataFrame:
+def balance_continuity(balances: DataFrame, tasks: int | None = None) -> DataFrame:
     """Compare each account's opening balance with its closing balance of the quarter before.
 
     Operators are checked in quarters that follow one for which they filed too;
     an account may be missing in either.  ``status`` is ``carried`` (equal),
     ``restarted`` (a year opens with zero), ``broken``, or ``unknown`` when a
     balance is missing.  Lines are summed per account first; each sum then
-    stands once in its own quarter and once in the next.
+    stands once in its own quarter and once in the next.  ``tasks`` is the
+    number of tasks that share the work.
     """
     every = F.lit(True)
     sums = (
-        balances.filter("operator_id is not null and account is not null")
+        dealt(balances.filter("operator_id is not null and account is not null"), tasks, "operator_id", "account")
         .groupBy("operator_id", "account", period_number(F.col("year"), F.col("quarter")).alias("period"))
         .agg(_whole_sum("opening", every).alias("opening"), _whole_sum("closing", every).alias("closing"))
     )
@@ -49,7 +50,7 @@ def balance_continuity(balances: DataFrame) -> DataFrame:
     )
     # A window holds one row for each account that one operator used in a quarter.
     filings = Window.partitionBy("operator_id", "period")
-    checked = paired.withColumn("both", F.max("files_now").over(filings) & F.max("filed_before").over(filings)).filter("both")
+    checked = dealt(paired, tasks, "operator_id", "period").withColumn("both", F.max("files_now").over(filings) & F.max("filed_before").over(filings)).filter("both")
     difference = (F.col("opening") - F.col("previous_closing")).cast(MONEY)
     quarter = (F.col("period") % 4 + 1).cast("smallint")
     status = (
@@ -136,7 +137,8 @@ def cost_ratios(costs: DataFrame) -> DataFrame:
 
 def balance_continuity_job(spark: SparkSession, root: str) -> DataFrame:
     """Whether every account opens with the balance it closed with."""
-    return balance_continuity(account_balances(read_table(spark, root, LEDGER_LINES)))
+    lines = read_table(spark, root, LEDGER_LINES)
+    return balance_continuity(account_balances(lines), line_tasks(lines))
 
 
 def overlapping_files_job(spark: SparkSession, root: str) -> DataFrame:
@@ -148,5 +150,6 @@ def overlapping_files_job(spark: SparkSession, root: str) -> DataFrame:
 def cost_ratios_job(spark: SparkSession, root: str) -> DataFrame:
     """Expenses against revenue of every operator and category."""
     registry = load_registry(read_table(spark, root, OPERATOR_REGISTRY), numbered=False).accepted
-    costs = operator_costs(leaf_account_totals(account_amounts(read_table(spark, root, LEDGER_LINES))), registry)
+    lines = read_table(spark, root, LEDGER_LINES)
+    costs = operator_costs(leaf_account_totals(account_amounts(lines), line_tasks(lines)), registry)
     return cost_ratios(stored_rows(costs, run_folder(spark, "operator-costs")))

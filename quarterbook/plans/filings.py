@@ -12,6 +12,24 @@ from quarterbook.tables import LEDGER_LINES, OPERATOR_REGISTRY, read_table, run_
 
 PERIOD = ["year", "quarter"]
 
+# Lines summed by one task, so that what it holds doesn't grow with the ledger.
+LINES_PER_TASK = 250_000
+
+
+def line_tasks(lines: DataFrame) -> int:
+    """How many tasks should share the sums over all ``lines``: one a core, or more for a large ledger."""
+    return max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
+
+
+def dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Bring rows of equal ``keys`` together in ``tasks`` tasks, by default as many as Spark takes.
+
+    Sums over these and further keys then need no other shuffle.  Without it,
+    each task would first sum up all that it reads of the files, in memory
+    that follows the size of its part.
+    """
+    return rows.repartition(*([] if tasks is None else [tasks]), *keys)
+
 
 def account_balances(lines: DataFrame) -> DataFrame:
     """``archive, member, operator_id, year, quarter, account, opening, closing, amount`` of every data line of accepted members."""
@@ -35,17 +53,18 @@ def account_amounts(lines: DataFrame) -> DataFrame:
     return account_balances(lines).select("operator_id", *PERIOD, "account", "amount")
 
 
-def leaf_account_totals(amounts: DataFrame) -> DataFrame:
+def leaf_account_totals(amounts: DataFrame, tasks: int | None = None) -> DataFrame:
     """Totals per operator, quarter and account class, over leaf accounts and over all.
 
     A ledger repeats each value at every level of the chart of accounts; only
     codes that no longer code of the same operator and quarter extends count
     as leaves.  In text order the codes that extend a code follow right after
     it, so the next code alone decides.  Lines are summed per account first,
-    which leaves each operator and quarter with one row per account.
+    which leaves each operator and quarter with one row per account.  ``tasks``
+    is the number of tasks that share the work.
     """
     per_account = (
-        amounts.filter("operator_id is not null and account is not null")
+        dealt(amounts.filter("operator_id is not null and account is not null"), tasks, "operator_id", *PERIOD)
         .groupBy("operator_id", *PERIOD, "account")
         .agg(F.sum("amount").alias("total"), F.count("*").alias("rows"))
     )
@@ -76,7 +95,8 @@ def missing_filings(filings: DataFrame, registry: DataFrame) -> DataFrame:
 
 def leaf_account_totals_job(spark: SparkSession, root: str) -> DataFrame:
     """Expense totals of every ledger file without double counting."""
-    return leaf_account_totals(account_amounts(read_table(spark, root, LEDGER_LINES)))
+    lines = read_table(spark, root, LEDGER_LINES)
+    return leaf_account_totals(account_amounts(lines), line_tasks(lines))
 
 
 def missing_filings_job(spark: SparkSession, root: str) -> DataFrame:

@@ -61,3 +61,15 @@ def test_expenses_against_revenue(spark):
         ("3", 2024, 1): (None, 1, D(1), D(0), None, None),
         ("4", 2024, 1): (None, 1, D(0), D(-1), None, None),
     }
+
+
+def test_accounts_are_shared_out_by_the_size_of_the_ledger(spark, monkeypatch):
+    monkeypatch.setattr(filings, "LINES_PER_TASK", 2)
+    cores = spark.sparkContext.defaultParallelism
+    assert filings.line_tasks(spark.range(2 * cores + 5)) == cores + 3
+    assert filings.line_tasks(spark.range(0)) == cores
+    rows = balances(spark, ("1T2024.csv", ["d;7;41;0;5,00", "d;7;41;0;1,00", "d;8;42;0;3,00"]), ("2T2024.csv", ["d;7;41;6,00;9,00", "d;8;42;1,00;3,00"]))
+    for sums in (audits.balance_continuity, filings.leaf_account_totals):
+        shared = sums(rows, 13)
+        assert shared.rdd.getNumPartitions() == 13
+        assert sorted(shared.collect()) == sorted(sums(rows).collect()) != []
