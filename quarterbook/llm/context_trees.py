@@ -36,7 +36,7 @@ from quarterbook.tables import read_table
 DEPTH = 6
 _BACK = 7  # steps are cut from numbers of eight bytes
 START, END = b"\n" * _BACK, b"\r"
-_SLICE = 1 << 21
+_SLICE = 1 << 19
 _LOG2 = math.log(2)
 _STEPS, _WORDS, _TEXTS = 0, 1, 2
 
@@ -80,13 +80,13 @@ def add_up(tables: list[tuple[np.ndarray, np.ndarray]], at_once: int = 1 << 17)
     return tuple(map(np.concatenate, zip(*added)))
 
 
-def add_up_all(tables: Iterable[tuple[np.ndarray, np.ndarray]], most_pending: int = 4_000_000) -> tuple[np.ndarray, np.ndarray]:
-    """As ``add_up``, for a stream of tables; only a few million keys wait at a time."""
+def add_up_all(tables: Iterable[tuple[np.ndarray, np.ndarray]], least_pending: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """As ``add_up``, for a stream of tables; no more keys wait than the sum holds, or a million."""
     held, pending = [], 0
     for table in tables:
         held.append(table)
         pending += len(table[0])
-        if pending > max(most_pending, 2 * len(held[0][0])):
+        if pending > max(least_pending, len(held[0][0])):
             held, pending = [add_up(held)], 0
     return add_up(held)
 
@@ -94,7 +94,10 @@ def add_up_all(tables: Iterable[tuple[np.ndarray, np.ndarray]], most_pending: in
 class Lookup:
     """Values by key: most keys sit alone in a slot of their own, the others are searched for."""
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
+    def __init__(self, tables: list[tuple[np.ndarray, np.ndarray]]):
+        """Takes the keys and values out of ``tables``, so that they are not held twice."""
+        keys, values = map(np.concatenate, zip(*tables))
+        tables.clear()
         order = np.argsort(keys)
         self.keys, self.values = keys[order], values[order]
         bits = len(keys).bit_length() + 1
@@ -116,7 +119,7 @@ class Lookup:
 # --- steps of texts --------------------------------------------------------------------------------------------------
 
 def steps_of(texts: Iterable[bytes]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
-    """The steps of texts of any length, a few million at a time.
+    """The steps of texts of any length, half a million at a time.
 
     Yields the numbers of the texts at hand, where the steps of each start,
     and the steps: the coded byte lowest, the one before it next, and so on.
@@ -207,28 +210,35 @@ class Mix:
 class ContextTree:
     """Weighted contexts of ``least`` bytes and more, from ascending steps and their training counts.
 
-    ``least`` is 2 for subtrees whose shorter contexts reach beyond them.
+    ``least`` is 2 for subtrees whose shorter contexts reach beyond them.  The
+    eight decisions of a byte do not depend on each other's nodes, so only one
+    of them is held at a time.
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, least: int = 2):
-        self.levels, self.ups = [], []
-        for depth in range(DEPTH, least - 1, -1):
-            if depth < DEPTH:
-                shorter = keys & np.uint64((1 << 8 * (depth + 1)) - 1)
-                keys, up = np.unique(shorter, return_inverse=True)
-                counts = np.bincount(up, counts, len(keys)).astype(np.int64)
-                self.ups.append(up)
-            nodes = [Node(keys, counts, bit) for bit in range(8)]
-            if self.levels:
-                for node, child in zip(nodes, self.levels[-1]):
-                    node.weigh(np.bincount(node.of[up[child.first]], child.evidence, len(node.first)))
-            self.levels.append(nodes)
+        self.tables, self.ups = [(keys, counts)], []
+        for depth in range(DEPTH - 1, least - 1, -1):
+            shorter = keys & np.uint64((1 << 8 * (depth + 1)) - 1)
+            keys, up = np.unique(shorter, return_inverse=True)
+            counts = np.bincount(up, counts, len(keys)).astype(np.int64)
+            self.tables.append((keys, counts))
+            self.ups.append(up)
         self.keys = keys  # of the shortest contexts
 
+    def nodes(self, bit: int) -> list[Node]:
+        """The nodes of one decision, those of the longest contexts first."""
+        levels = [Node(*self.tables[0], bit)]
+        for table, up in zip(self.tables[1:], self.ups):
+            node, child = Node(*table, bit), levels[-1]
+            node.weigh(np.bincount(node.of[up[child.first]], child.evidence, len(node.first)))
+            levels.append(node)
+        return levels
+
     def evidence(self) -> pd.DataFrame:
         """Counts and evidence for the decisions after one byte of context; ``name`` is that byte and the bits so far."""
         rows = []
-        for bit, node in enumerate(self.levels[-1]):
+        for bit in range(8):
+            node = self.nodes(bit)[-1]
             names = decision_names(self.keys[node.first], bit)
             rows.append(pd.DataFrame({"name": names, "zeros": node.total - node.ones, "ones": node.ones, "evidence": node.evidence}))
         return pd.concat(rows).groupby("name", as_index=False).sum()
@@ -237,9 +247,10 @@ class ContextTree:
         """Log10 probability of the coded byte of each step."""
         points = 0.0
         for bit in range(8):
-            mix = above.mix(decision_names(self.keys, bit), self.levels[-1][bit].bit)
-            for depth in range(len(self.levels) - 1, -1, -1):
-                node = self.levels[depth][bit]
+            levels = self.nodes(bit)
+            mix = above.mix(decision_names(self.keys, bit), levels[-1].bit)
+            for depth in range(len(levels) - 1, -1, -1):
+                node = levels.pop()
                 one = node.one[node.of]
                 mix.add(node.total[node.of] > 0, np.where(node.bit, one, 1 - one), node.share[node.of])
                 if depth:
@@ -336,14 +347,13 @@ def _read_blocks(texts: DataFrame, block_bytes: int, shards: int) -> DataFrame:
 
     def read(batches):
         block, docs, size = TaskContext.get().partitionId() << 32, [], 0
-        for batch in batches:
-            for doc_id, held_out, text in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "held_out", "text")]):
-                raw = (text or "").encode().lower()
-                docs.append((doc_id, held_out, raw))
-                size += len(raw) + 64
-                if size >= block_bytes:
-                    yield rows_of(block, docs)
-                    block, docs, size = block + 1, [], 0
+        for doc_id, held_out, text in _rows(batches, "doc_id", "held_out", "text"):
+            raw = (text or "").encode().lower()
+            docs.append((doc_id, held_out, raw))
+            size += len(raw) + 64
+            if size >= block_bytes:
+                yield rows_of(block, docs)
+                block, docs, size = block + 1, [], 0
         if docs:
             yield rows_of(block, docs)
 
@@ -434,22 +444,25 @@ def score_documents(documents: DataFrame, block_bytes: int = 1 << 25) -> DataFra
             tables: tuple[list, list] = ([], [])
             for _, kind, keys, values, ids, held, sizes, joined in own:  # the texts come last
                 if kind != _TEXTS:
-                    tables[kind].append((unpack_keys(keys), unpack(values, "<f8")))
+                    tables[kind].append((unpack_keys(keys), unpack(values, "<f8").astype(np.float32 if kind == _STEPS else float)))
                     continue
-                raw = pa.decompress(joined, sum(sizes), "zstd", asbytes=True)
-                ends = list(itertools.accumulate(sizes))
-                yield _score_texts(ids, held, [raw[e - n : e] for e, n in zip(ends, sizes)], *tables)
-
-    def _score_texts(ids, held, raws, steps, words) -> dict:
-        steps = Lookup(*map(np.concatenate, zip(*steps)))
-        points = np.zeros(len(raws))
-        for numbers, starts, found in steps_of(raws):
-            np.add.at(points, numbers, np.add.reduceat(steps.find(found), starts))
+                yield _score_texts(ids, held, sizes, pa.decompress(joined, sum(sizes), "zstd", asbytes=True), *tables)
+
+    def _score_texts(ids, held, sizes, joined, steps, words) -> dict:
+        def texts():
+            """One text after another: all of them side by side would double the block."""
+            return (joined[end - size : end] for end, size in zip(itertools.accumulate(sizes), sizes))
+
+        known = Lookup(steps)
+        points = np.zeros(len(sizes))
+        for numbers, starts, found in steps_of(texts()):
+            np.add.at(points, numbers, np.add.reduceat(known.find(found), starts, dtype=float))
+        known = found = None  # words need the room
         times = _WordCounts(dict(itertools.chain(*[zip(k.tolist(), v.tolist()) for k, v in words])))
-        counts = [np.fromiter(map(times.__getitem__, [*r.split(), END]), float) for r in raws]
-        lengths = np.array([len(r) + 1 for r in raws])
+        counts = [np.fromiter(map(times.__getitem__, [*r.split(), END]), float) for r in texts()]
+        lengths = np.array(sizes) + 1
         return {
-            "doc_id": ids, "held_out": held, "n_tokens": list(map(len, counts)), "train_tokens": [total] * len(raws),
+            "doc_id": ids, "held_out": held, "n_tokens": list(map(len, counts)), "train_tokens": [total] * len(sizes),
             "n_known": [int((c > 0).sum()) for c in counts], "score": points,
             "base_score": [float(np.log10(c + 1).sum() - floor * len(c)) for c in counts],
             "bits_per_byte": -points / math.log10(2) / lengths,

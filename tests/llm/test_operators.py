@@ -279,6 +279,19 @@ def test_tables_are_added_up_in_little_memory():
     assert peak < 90e6  # the sum takes 32 MB, and its parts as much again
 
 
+def test_context_trees_are_weighed_in_little_memory():
+    keys = np.unique(np.random.default_rng(3).integers(0, 1 << 56, 100_000, dtype=np.uint64))
+    tracemalloc.start()
+    try:
+        tree = context_trees.ContextTree(keys, np.ones(len(keys), np.int64))
+        points = tree.log10(context_trees.ShortContexts(tree.evidence()))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(points) == len(keys) and (points < 0).all()
+    assert peak < 1500 * len(keys)  # all eight decisions of a byte at once take twice as much
+
+
 def test_context_trees_equal_a_tree_built_node_by_node(spark, monkeypatch):
     monkeypatch.setattr(context_trees, "_SLICE", 100)  # here only; texts on the workers are shorter than a slice
     texts = ["The river runs", "the stone, the river", "", None, "rivers \u00e9t\u00e9 \x00", "stone stone", "a river of stones", "the river runs"]
