@@ -13,6 +13,7 @@ from quarterbook.sources.archives import explode_archives, file_manifest
 from quarterbook.sources.delimited import read_delimited, read_mixed_delimiters, read_staging
 from quarterbook.sources.text import read_lines
 from quarterbook.sources.workbooks import read_workbooks
+from quarterbook.tables import shared_folder
 
 LINES = [
     ("x/2024/1T2024.zip", "1T2024.csv", 1, "A;B"),
@@ -48,6 +49,20 @@ def test_text_files_and_numbered_lines(spark, scratch):
     assert got == sorted(rows)
 
 
+def test_lines_of_one_large_file_are_sorted_by_several_tasks(spark, scratch):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("'a.zip' archive", "'a.csv' member", "'a.csv' path", "20000 - id line_no", "concat('line ', 20000 - id) line")
+    expected = "\n".join(f"line {i}" for i in range(1, 20_001)).encode()
+    shared = Path(shared_folder(spark).removeprefix("file:")) / "quarterbook"
+    for write in (write_text_files, write_line_archives):
+        before = set(shared.glob("text-parts-*/*"))
+        assert [r.lines for r in write(spark, rows, scratch).collect()] == [20_000]
+        parts = set(shared.glob("text-parts-*/*")) - before
+        assert len(parts) > 1 and max(p.stat().st_size for p in parts) < len(expected)
+    assert Path(scratch, "a.csv").read_bytes() == expected
+    with zipfile.ZipFile(Path(scratch, "a.zip")) as z:
+        assert z.read("a.csv") == expected
+
+
 def test_numbered_lines_across_splits(spark, scratch):
     path = Path(scratch) / "big.txt"
     path.write_text("\n".join(f"{i:08d}" for i in range(1, 60001)))
